@@ -44,4 +44,4 @@ def test_all_sources_use_a_single_exchange(spark, data_dir):
 
 def test_records_filters_reach_the_scan(spark, data_dir):
     df = summaries.transactions_by_country_records(read_retail_records(spark, str(data_dir / "sf0.001")))
-    assert "PushedFilters" in formatted(df)
+    assert "PushedFilters: [IsNotNull(country)]" in formatted(df)

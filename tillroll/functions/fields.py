@@ -25,6 +25,8 @@ Field positions are 1-based in the helpers below, as in the column layout
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -120,3 +122,50 @@ def field(fields: Column, position: int) -> Column:
 def field_count(fields: Column) -> Column:
     """Number of fields; 0 when the array is null (an unreadable line)."""
     return F.when(fields.isNull(), F.lit(0)).otherwise(F.size(fields))
+
+
+def _plain_field(trimmed: Column, position: int) -> Column:
+    """Field at a 1-based position of a comma-trimmed line known to be wide enough."""
+    head = F.substring_index(trimmed, ",", position)
+    return head if position == 1 else F.substring_index(head, ",", -1)
+
+
+def _has_fields(trimmed: Column, width: int) -> Column:
+    """True when a comma-trimmed line has at least ``width`` fields."""
+    return F.substring_index(trimmed, ",", width - 1) != trimmed
+
+
+@dataclass(frozen=True)
+class RecordView:
+    """Column expressions that read one export line as a record.
+
+    ``is_record`` is true for lines with at least eight fields whose first
+    field is not exactly ``InvoiceNo``; ``field(i)`` is the raw text of field
+    ``i`` (1-based) and is meaningful only where ``is_record`` holds.  The
+    plain view uses substring searches on the comma-trimmed line, so no field
+    array is built; the quoted view indexes the quoted-CSV field array.
+    """
+
+    is_record: Column
+    fields: Column | None
+    trimmed: Column | None
+
+    def field(self, position: int) -> Column:
+        if self.fields is not None:
+            return F.get(self.fields, position - 1)
+        return _plain_field(self.trimmed, position)
+
+
+def record_view(line: Column | str, quoted: bool = False) -> RecordView:
+    """A ``RecordView`` over a line column, plain or quote-aware."""
+    c = _col(line)
+    if quoted:
+        fields = split_fields_quoted(c)
+        is_record = (field_count(fields) >= RECORD_WIDTH) & (
+            F.get(fields, 0) != F.lit(HEADER_NAMES[0])
+        )
+        return RecordView(F.coalesce(is_record, F.lit(False)), fields, None)
+    trimmed = F.rtrim(c, F.lit(","))
+    first = F.substring_index(c, ",", 1)
+    is_record = _has_fields(trimmed, RECORD_WIDTH) & (first != F.lit(HEADER_NAMES[0]))
+    return RecordView(is_record, None, trimmed)

@@ -43,7 +43,7 @@ def _minimum(price: Column) -> Column:
     )
 
 
-def _price_stats(price: Column) -> list[Column]:
+def price_stat_columns(price: Column) -> list[Column]:
     # Adding 0.0 turns a negative zero into a positive one: a maximum or mean of
     # zeros never prints as -0.00, while a minimum keeps the sign of -0.0 when
     # all its zeros are negative.
@@ -61,11 +61,11 @@ def stats_by_key(df: DataFrame, key: str, value: str = "price") -> DataFrame:
     with null statistics, so filter the rows first when only keys with a value
     are wanted.
     """
-    return df.groupBy(key).agg(*_price_stats(F.col(value)))
+    return df.groupBy(key).agg(*price_stat_columns(F.col(value)))
 
 
 def count_and_stats_by_key(
     df: DataFrame, key: str, value: str = "price", name: str = COUNT_COLUMN
 ) -> DataFrame:
     """Row count and statistics of the non-null ``value`` per key, in one pass."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name), *_price_stats(F.col(value)))
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name), *price_stat_columns(F.col(value)))

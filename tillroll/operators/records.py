@@ -19,7 +19,7 @@ per line; it is what the reports use.  Tests check the two agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.fields import (
@@ -28,6 +28,7 @@ from tillroll.functions.fields import (
     RECORD_WIDTH,
     field,
     field_count,
+    record_view,
     split_fields,
     split_fields_quoted,
 )
@@ -37,22 +38,6 @@ from tillroll.functions.text import strip_controls
 HEADER_FIRST_FIELD = HEADER_NAMES[0]
 
 
-def _trimmed(line: Column) -> Column:
-    """The line without its trailing commas (trailing empty fields)."""
-    return F.rtrim(line, F.lit(","))
-
-
-def _plain_field(trimmed: Column, position: int) -> Column:
-    """Field at a 1-based position of a comma-trimmed line known to be wide enough."""
-    head = F.substring_index(trimmed, ",", position)
-    return head if position == 1 else F.substring_index(head, ",", -1)
-
-
-def _has_fields(trimmed: Column, width: int) -> Column:
-    """True when a comma-trimmed line has at least ``width`` fields."""
-    return F.substring_index(trimmed, ",", width - 1) != trimmed
-
-
 def parse_records(lines: DataFrame, line_col: str = "line", quoted: bool = False) -> DataFrame:
     """Split every line into the eight named fields plus ``field_count``.
 
@@ -94,12 +79,10 @@ def export_records(lines: DataFrame, line_col: str = "line", quoted: bool = Fals
         return parsed.transform(drop_short_records).transform(drop_header_rows).drop(
             "field_count"
         )
-    trimmed = _trimmed(F.col(line_col))
-    first = F.substring_index(F.col(line_col), ",", 1)
-    kept = lines.where(_has_fields(trimmed, RECORD_WIDTH) & (first != F.lit(HEADER_FIRST_FIELD)))
-    return kept.select(
+    view = record_view(F.col(line_col))
+    return lines.where(view.is_record).select(
         *[F.col(c) for c in lines.columns],
-        *[_plain_field(trimmed, i + 1).alias(name) for i, name in enumerate(FIELD_NAMES)],
+        *[view.field(i + 1).alias(name) for i, name in enumerate(FIELD_NAMES)],
     )
 
 

@@ -2,9 +2,14 @@
 
 Each function takes a DataFrame of raw lines (a ``line`` column, plus any
 other columns such as ``file_name``) or of split records, and returns the
-typed result without collecting anything.  Spark runs each as one scan with
-parsing, filtering and a partial aggregate fused into a single code-generated
-stage, one hash exchange of per-task partial results, and a final aggregate.
+typed result without collecting anything.  Spark runs each as one scan whose
+parsing and partial aggregation form a single code-generated stage, one hash
+exchange of per-task partial results (one row per key and task, however
+skewed the keys), and a final aggregate.
+
+Every line is read once into a cleaned key and a valid price
+(``tillroll.operators.keyed``); lines that are not records, or whose key is
+blank, fall into a null-key group that is dropped after the aggregation.
 
 Counting and statistics deliberately apply different filters: a *transaction*
 is any record with a non-blank key, duplicates, returns and unusable prices
@@ -17,34 +22,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import is_valid_price, parse_price
-from tillroll.operators.aggregates import (
-    COUNT_COLUMN,
-    count_and_stats_by_key,
-    count_by_key,
-    stats_by_key,
-)
-from tillroll.operators.records import (
-    cast_price,
-    clean_key,
-    export_records,
-    keep_valid_prices,
-    malformed_prices,
-    records_from_columns,
+from tillroll.operators.keyed import (
+    count_and_stats_present,
+    count_present,
+    keyed_lines,
+    keyed_split_records,
+    stats_present,
 )
+from tillroll.operators.records import export_records, malformed_prices, records_from_columns
 
 
 def transactions_by_key(lines: DataFrame, key: str = "country", quoted: bool = False) -> DataFrame:
     """Records per stripped, non-blank ``key`` field (``country``, ``stock_code`` ...)."""
-    records = export_records(lines.select("line"), quoted=quoted).transform(clean_key, key)
-    return count_by_key(records.select(key), key)
+    return count_present(keyed_lines(lines, key, quoted).select(key), key)
 
 
 def price_stats_by_key(lines: DataFrame, key: str = "country", quoted: bool = False) -> DataFrame:
     """Min, max and mean valid price per stripped, non-blank ``key`` field."""
-    records = export_records(lines.select("line"), quoted=quoted).transform(clean_key, key)
-    priced = records.transform(cast_price).transform(keep_valid_prices)
-    return stats_by_key(priced.select(key, "price"), key)
+    return stats_present(keyed_lines(lines, key, quoted), key)
 
 
 def transactions_by_country(lines: DataFrame, quoted: bool = False) -> DataFrame:
@@ -62,16 +57,13 @@ def transactions_and_price_stats_by_country(lines: DataFrame) -> DataFrame:
 
     The statistics are null for a country without any valid price.
     """
-    records = export_records(lines.select("line")).transform(clean_key, "country")
-    parsed = parse_price(F.col("unit_price"))
-    priced = records.select("country", F.when(is_valid_price(parsed), parsed).alias("price"))
-    return count_and_stats_by_key(priced, "country")
+    return count_and_stats_present(keyed_lines(lines, "country"), "country")
 
 
 def transactions_by_file_and_country(lines: DataFrame) -> DataFrame:
     """Partial counts per ``file_name`` and country; they sum to the country totals."""
-    records = export_records(lines.select("file_name", "line")).transform(clean_key, "country")
-    return records.groupBy("file_name", "country").agg(F.count(F.lit(1)).alias(COUNT_COLUMN))
+    keyed = keyed_lines(lines, "country", keep=("file_name",)).select("file_name", "country")
+    return count_present(keyed, ["file_name", "country"])
 
 
 def malformed_price_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
@@ -88,15 +80,12 @@ def malformed_price_counts_by_file(lines: DataFrame) -> DataFrame:
 
 def transactions_by_country_records(records: DataFrame) -> DataFrame:
     """Records per country over rows already split into columns."""
-    kept = records_from_columns(records.select("invoice_no", "country"))
-    return count_by_key(kept.transform(clean_key, "country").select("country"), "country")
+    return count_present(keyed_split_records(records).select("country"), "country")
 
 
 def price_stats_by_country_records(records: DataFrame) -> DataFrame:
     """Price statistics per country over rows already split into columns."""
-    kept = records_from_columns(records.select("invoice_no", "unit_price", "country"))
-    priced = kept.transform(clean_key, "country").transform(cast_price).transform(keep_valid_prices)
-    return stats_by_key(priced.select("country", "price"), "country")
+    return stats_present(keyed_split_records(records), "country")
 
 
 def malformed_price_records(records: DataFrame) -> DataFrame:
@@ -114,8 +103,9 @@ def transactions_by_country_all_sources(
     rows, so one exchange merges the per-source counts.  Nothing is
     de-duplicated across sources.
     """
-    from_lines = export_records(lines.select("line")).select("country")
-    from_feed = export_records(feed_lines.select("line")).select("country")
-    from_records = records_from_columns(records.select("invoice_no", "country")).select("country")
-    union = from_lines.unionByName(from_feed).unionByName(from_records)
-    return count_by_key(union.transform(clean_key, "country"), "country")
+    union = (
+        keyed_lines(lines).select("country")
+        .unionByName(keyed_lines(feed_lines).select("country"))
+        .unionByName(keyed_split_records(records).select("country"))
+    )
+    return count_present(union, "country")
