@@ -139,14 +139,16 @@ def _has_fields(trimmed: Column, width: int) -> Column:
 class RecordView:
     """Column expressions that read one export line as a record.
 
-    ``is_record`` is true for lines with at least eight fields whose first
-    field is not exactly ``InvoiceNo``; ``field(i)`` is the raw text of field
+    ``is_wide`` is true for lines with at least eight fields, ``is_record``
+    for those whose first field is also not exactly ``InvoiceNo``;
+    ``field(i)`` is the raw text of field
     ``i`` (1-based) and is meaningful only where ``is_record`` holds.  The
     plain view uses substring searches on the comma-trimmed line, so no field
     array is built; the quoted view indexes the quoted-CSV field array.
     """
 
     is_record: Column
+    is_wide: Column
     fields: Column | None
     trimmed: Column | None
 
@@ -161,11 +163,11 @@ def record_view(line: Column | str, quoted: bool = False) -> RecordView:
     c = _col(line)
     if quoted:
         fields = split_fields_quoted(c)
-        is_record = (field_count(fields) >= RECORD_WIDTH) & (
-            F.get(fields, 0) != F.lit(HEADER_NAMES[0])
-        )
-        return RecordView(F.coalesce(is_record, F.lit(False)), fields, None)
+        is_wide = field_count(fields) >= RECORD_WIDTH
+        is_record = is_wide & (F.get(fields, 0) != F.lit(HEADER_NAMES[0]))
+        return RecordView(F.coalesce(is_record, F.lit(False)), is_wide, fields, None)
     trimmed = F.rtrim(c, F.lit(","))
     first = F.substring_index(c, ",", 1)
-    is_record = _has_fields(trimmed, RECORD_WIDTH) & (first != F.lit(HEADER_NAMES[0]))
-    return RecordView(is_record, None, trimmed)
+    is_wide = _has_fields(trimmed, RECORD_WIDTH)
+    is_record = is_wide & (first != F.lit(HEADER_NAMES[0]))
+    return RecordView(is_record, is_wide, None, trimmed)

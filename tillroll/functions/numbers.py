@@ -50,7 +50,8 @@ def parse_price(raw: Column) -> Column:
 def is_valid_price(price: Column) -> Column:
     """A usable price: parsed, not negative and not NaN (zero and +Infinity stay).
 
-    ``-0.0 >= 0`` holds, so a negative zero is valid; NaN compares above every
-    number in Spark, hence the explicit NaN test.
+    NaN compares above every number in Spark, so it is first mapped to -1;
+    ``-0.0 >= 0`` holds, so a negative zero is valid; a null price gives false.
+    ``price`` appears once, so a filter on this test evaluates it once.
     """
-    return price.isNotNull() & (price >= F.lit(0.0)) & ~F.isnan(price)
+    return F.coalesce(F.nanvl(price, F.lit(-1.0)) >= F.lit(0.0), F.lit(False))

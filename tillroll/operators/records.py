@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.fields import (
+    COUNTRY,
     FIELD_NAMES,
     HEADER_NAMES,
     RECORD_WIDTH,
@@ -31,6 +32,7 @@ from tillroll.functions.fields import (
     record_view,
     split_fields,
     split_fields_quoted,
+    UNIT_PRICE,
 )
 from tillroll.functions.numbers import is_valid_price, parse_price
 from tillroll.functions.text import strip_controls
@@ -129,10 +131,20 @@ def malformed_prices(records: DataFrame, column: str = "unit_price") -> DataFram
 def valid_records(lines: DataFrame, line_col: str = "line", quoted: bool = False) -> DataFrame:
     """Usable records with cleaned ``country`` and typed ``price``.
 
-    ``price`` is null unless it is a valid price (parsed, ``>= 0``, not NaN);
-    rows with a malformed or invalid price are kept, so the same table feeds
-    both counts and statistics.
+    Records with a blank country are dropped.  ``price`` is null unless it is
+    a valid price (parsed, ``>= 0``, not NaN); rows with a malformed or
+    invalid price are kept, so the same table feeds both counts and
+    statistics.  The price is parsed once, in its own projection.
     """
-    records = export_records(lines, line_col, quoted=quoted).transform(clean_key, "country")
-    parsed = parse_price(F.col("unit_price"))
-    return records.withColumn("price", F.when(is_valid_price(parsed), parsed))
+    view = record_view(F.col(line_col), quoted)
+    country = strip_controls(view.field(COUNTRY))
+    kept = lines.where(view.is_record & (country != F.lit("")))
+    names = [*lines.columns, *FIELD_NAMES]
+    parts = kept.select(
+        *[F.col(c) for c in lines.columns],
+        *[view.field(i + 1).alias(name) for i, name in enumerate(FIELD_NAMES[:-1])],
+        country.alias("country"),
+        parse_price(view.field(UNIT_PRICE)).alias("_price"),
+    )
+    price = F.col("_price")
+    return parts.select(*names, F.when(is_valid_price(price), price).alias("price"))
