@@ -43,6 +43,9 @@ PAIRS = [
     (retail.transactions_by_country_all_sources_query, "transactions_by_country_all_sources"),
     (retail.land_retail_lines_query, "export_lines"),
     (retail.replicate_retail_lines_query, "export_lines_tenfold"),
+    (retail.price_stats_by_customer_query, "price_stats_by_customer"),
+    (retail.cancellations_by_country_query, "cancellations_by_country"),
+    (retail.shifted_lines_by_country_query, "shifted_lines_by_country"),
 ]
 
 

@@ -131,6 +131,18 @@ def transactions_by_customer_query(spark: SparkSession, tables_dir: str) -> Data
     return summaries.transactions_by_key(read_retail_lines(spark, tables_dir), "customer_id")
 
 
+def price_stats_by_customer_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.price_stats_by_key(read_retail_lines(spark, tables_dir), "customer_id")
+
+
+def cancellations_by_country_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.cancellations_by_country(read_retail_lines(spark, tables_dir))
+
+
+def shifted_lines_by_country_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.shifted_lines_by_country(read_retail_lines(spark, tables_dir))
+
+
 # Summaries over split records and over all sources
 
 

@@ -22,6 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.fields import INVOICE_NO, record_view
+from tillroll.functions.text import strip_controls
+from tillroll.operators.aggregates import COUNT_COLUMN
 from tillroll.operators.keyed import (
     count_and_stats_present,
     count_present,
@@ -66,6 +69,50 @@ def transactions_by_file_and_country(lines: DataFrame) -> DataFrame:
     return count_present(keyed, ["file_name", "country"])
 
 
+def cancellations_by_country(lines: DataFrame) -> DataFrame:
+    """Per country: all invoice lines and the cancelled ones among them.
+
+    A cancelled line belongs to an invoice whose number, stripped like a key,
+    starts with ``C``.  ``cancellation_share`` is their fraction of the
+    country's lines.  One scan, one aggregate.
+    """
+    view = record_view(F.col("line"))
+    keyed = keyed_lines(lines.select("line"), "country", keep=("line",))
+    flagged = keyed.select(
+        "country",
+        strip_controls(view.field(INVOICE_NO)).startswith("C").alias("_cancelled"),
+    )
+    counts = flagged.groupBy("country").agg(
+        F.count("country").alias(COUNT_COLUMN),
+        F.count(F.when(F.col("_cancelled"), F.lit(1))).alias("cancellation_count"),
+    )
+    kept = counts.where(F.col(COUNT_COLUMN) > F.lit(0))
+    share = F.col("cancellation_count") / F.col(COUNT_COLUMN)
+    return kept.select("country", COUNT_COLUMN, "cancellation_count", share.alias("cancellation_share"))
+
+
+def shifted_lines_by_country(lines: DataFrame) -> DataFrame:
+    """Per country of the quote-aware split: lines the plain split keys differently.
+
+    A quoted Description with a comma moves the plain split's country to
+    another field.  For every country found by the quote-aware split, this
+    counts its records (``line_count``) and those the plain split counts
+    under another key or drops (``shifted_count``), which sizes the error of
+    the plain reports.  One scan, both splits in the same projection.
+    """
+    plain = keyed_lines(lines.select("line"), "country", keep=("line",)).withColumnRenamed(
+        "country", "_plain"
+    )
+    both = keyed_lines(plain, "country", quoted=True, keep=("_plain",))
+    counts = both.groupBy("country").agg(
+        F.count("country").alias("line_count"),
+        F.count(F.when(~F.col("_plain").eqNullSafe(F.col("country")), F.lit(1))).alias(
+            "shifted_count"
+        ),
+    )
+    return counts.where(F.col("line_count") > F.lit(0))
+
+
 def malformed_price_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """Input rows (all columns kept) that are records with an unreadable price."""
     records = export_records(lines, quoted=quoted)
