@@ -154,3 +154,16 @@ def test_count_is_independent_of_partitioning(spark, lines_df):
     for n in (1, 5, 13):
         assert sorted(tuple(r) for r in count_by_key(df.repartition(n), "line").collect()) == baseline
     assert df.where(F.col("line") == "").count() == 3
+
+
+def test_ingest_and_scaled_count(spark, tmp_path, lines_df):
+    from tillroll.plans.summaries import scaled_transactions_by_country
+    from tillroll.sources import ingest_lines
+
+    src, dest = tmp_path / "src", str(tmp_path / "dest")
+    src.mkdir()
+    (src / "export.csv").write_text("\n".join(DIRTY) + "\n")
+    ingest_lines(spark, str(src), dest)
+    once = {r.country: r.transaction_count for r in transactions_by_country(scan_lines(spark, dest)).collect()}
+    tenfold = scaled_transactions_by_country(scan_lines(spark, dest), 10)
+    assert {r.country: r.transaction_count for r in tenfold.collect()} == {k: 10 * v for k, v in once.items()}

@@ -33,6 +33,7 @@ from tillroll.operators.keyed import (
     stats_present,
 )
 from tillroll.operators.records import export_records, malformed_prices, records_from_columns
+from tillroll.operators.replicate import replicate
 
 
 def transactions_by_key(lines: DataFrame, key: str = "country", quoted: bool = False) -> DataFrame:
@@ -55,6 +56,15 @@ def price_stats_by_country(lines: DataFrame, quoted: bool = False) -> DataFrame:
     return price_stats_by_key(lines, "country", quoted)
 
 
+def scaled_transactions_by_country(lines: DataFrame, factor: int = 10) -> DataFrame:
+    """Invoice lines per country over ``factor`` copies of every line.
+
+    The copies come from a generator inside the scan stage and are folded
+    into the partial aggregate straight away, so they never cross a shuffle.
+    """
+    return transactions_by_country(replicate(lines.select("line"), factor))
+
+
 def transactions_and_price_stats_by_country(lines: DataFrame) -> DataFrame:
     """Count and price statistics per country from one scan and one aggregate.
 

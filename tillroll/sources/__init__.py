@@ -22,6 +22,7 @@ from tillroll.sources.tables import (
 )
 from tillroll.sources.text_lines import (
     LINE_SCHEMA,
+    ingest_lines,
     is_same_or_inside,
     land_lines,
     refuse_inside,
@@ -39,6 +40,7 @@ __all__ = [
     "RETAIL_LINES",
     "RETAIL_RECORDS",
     "format_stats",
+    "ingest_lines",
     "is_same_or_inside",
     "land_lines",
     "read_count_report",

@@ -84,6 +84,11 @@ def land_lines(
     write_lines(lines, dest, mode="overwrite", line_col=line_col)
 
 
+def ingest_lines(spark: SparkSession, src: str, dest: str) -> None:
+    """Land the text files at ``src`` in the dataset folder ``dest``, replacing it."""
+    land_lines(scan_lines(spark, src), dest, sources=[src])
+
+
 def replicate_lines(
     lines: DataFrame,
     dest: str,
