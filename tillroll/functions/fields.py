@@ -81,9 +81,19 @@ def _empty_string_array() -> Column:
     return F.array().cast("array<string>")
 
 
+def trim_trailing_commas(line: Column | str) -> Column:
+    """The line without trailing commas, i.e. without its trailing empty fields.
+
+    ``rtrim`` with a character set indexes the whole string, so it only runs
+    on lines that end with a comma.
+    """
+    c = _col(line)
+    return F.when(c.endswith(","), F.rtrim(c, F.lit(","))).otherwise(c)
+
+
 def split_fields(line: Column | str) -> Column:
     """Array of fields: split at every comma, trailing empty fields removed."""
-    stripped = F.rtrim(_col(line), F.lit(","))
+    stripped = trim_trailing_commas(line)
     return F.when(stripped == F.lit(""), _empty_string_array()).otherwise(
         F.split(stripped, ",", -1)
     )
@@ -166,7 +176,7 @@ def record_view(line: Column | str, quoted: bool = False) -> RecordView:
         is_wide = field_count(fields) >= RECORD_WIDTH
         is_record = is_wide & (F.get(fields, 0) != F.lit(HEADER_NAMES[0]))
         return RecordView(F.coalesce(is_record, F.lit(False)), is_wide, fields, None)
-    trimmed = F.rtrim(c, F.lit(","))
+    trimmed = trim_trailing_commas(c)
     first = F.substring_index(c, ",", 1)
     is_wide = _has_fields(trimmed, RECORD_WIDTH)
     is_record = is_wide & (first != F.lit(HEADER_NAMES[0]))

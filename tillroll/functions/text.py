@@ -18,8 +18,16 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 
 def strip_controls(col: Column | str) -> Column:
-    """Remove U+0000..U+0020 from both ends of a string column."""
-    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(CONTROL_AND_SPACE))
+    """Remove U+0000..U+0020 from both ends of a string column.
+
+    ``btrim`` with a character set walks and indexes the whole string on every
+    call, so it only runs when the first or last character is one of those to
+    remove; most fields pass through untouched.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    edge = F.lit(" ")
+    padded = (F.substring(c, 1, 1) <= edge) | (F.substring(c, -1, 1) <= edge)
+    return F.when(padded, F.btrim(c, F.lit(CONTROL_AND_SPACE))).otherwise(c)
 
 
 def blank_to_null(col: Column | str) -> Column:
