@@ -38,8 +38,12 @@ def parses_as_java_double(text: Column) -> Column:
 
 
 def java_double(text: Column) -> Column:
-    """The double value of already stripped text, or null if it does not parse."""
-    return F.when(parses_as_java_double(text), text.try_cast("double"))
+    """The double value of already stripped text, or null if it does not parse.
+
+    The anchored pattern either matches the whole text or gives the empty
+    string, which ``try_cast`` turns into null; the text is read once.
+    """
+    return F.regexp_extract(text, JAVA_DOUBLE_PATTERN, 0).try_cast("double")
 
 
 def parse_price(raw: Column) -> Column:

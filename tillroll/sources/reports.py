@@ -84,12 +84,15 @@ def read_count_report(
 
 
 def read_stats_report(spark: SparkSession, path: str, key: str = "country") -> DataFrame:
-    """A price statistics report as ``key`` and the three printed numbers as doubles."""
+    """A price statistics report as ``key`` and the three printed numbers as doubles.
+
+    ``Infinity`` reads as infinity; ``-0.00`` reads as a plain zero.
+    """
     rows = _report_rows(spark, path)
     return rows.select(
         F.col("key").alias(key),
         *[
-            F.regexp_extract("value", _SUMMARY, i + 1).try_cast("double").alias(name)
+            (F.regexp_extract("value", _SUMMARY, i + 1).try_cast("double") + F.lit(0.0)).alias(name)
             for i, name in enumerate(STAT_COLUMNS)
         ],
     )
