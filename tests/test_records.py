@@ -121,3 +121,28 @@ def test_parse_records_drops_nothing(spark, data_dir):
     parsed = parse_records(lines)
     assert parsed.count() == lines.count()
     assert parsed.where(F.col("field_count").isNull()).count() == 0
+
+
+price_text = st.sampled_from(["1", " 2.5 ", "-3", "NaN", "abc", "", "0x1p3", "-0.0", "inf", "\t4"])
+country_text = st.sampled_from(["Kestria", " Kestria", "", " ", "\tX\x00", "InvoiceNo", '"a'])
+shaped_line = st.tuples(field_text, price_text, country_text, st.integers(0, 3)).map(
+    lambda t: ",".join([t[0], "s", "d", "1", "date", t[1], "c", t[2]] + [""] * t[3])
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.one_of(line_text, shaped_line), min_size=1, max_size=30))
+def test_keyed_projection_agrees_with_filter_steps(spark, lines):
+    # Random made-up lines: one-projection keys and prices against the filter chain.
+    from tillroll.operators import cast_price, clean_key, keep_valid_prices
+    from tillroll.operators.keyed import keyed_lines
+
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id bigint, line string")
+    for quoted in (False, True):
+        keyed = keyed_lines(df, "country", quoted, keep=("line_id",))
+        got_keys = rows(keyed.where(F.col("country").isNotNull()), "line_id", "country")
+        steps = export_records(df, quoted=quoted).transform(clean_key, "country")
+        assert got_keys == rows(steps, "line_id", "country")
+        got_prices = rows(keyed.where(F.col("price").isNotNull()), "line_id", "price")
+        valid = steps.transform(cast_price).transform(keep_valid_prices)
+        assert got_prices == rows(valid, "line_id", "price")

@@ -6,6 +6,7 @@ from tillroll.functions.fields import (
     RECORD_WIDTH,
     field,
     field_count,
+    record_view,
     split_fields,
     split_fields_quoted,
 )
@@ -15,9 +16,15 @@ from tillroll.functions.numbers import (
     is_valid_price,
     java_double,
     parse_price,
+    parse_price_checked,
     parses_as_java_double,
 )
-from tillroll.functions.text import CONTROL_AND_SPACE, blank_to_null, strip_controls
+from tillroll.functions.text import (
+    CONTROL_AND_SPACE,
+    blank_to_null,
+    strip_controls,
+    strip_controls_checked,
+)
 
 __all__ = [
     "CONTROL_AND_SPACE",
@@ -29,13 +36,16 @@ __all__ = [
     "blank_to_null",
     "field",
     "field_count",
+    "record_view",
     "is_valid_price",
     "java_double",
     "parse_price",
+    "parse_price_checked",
     "parses_as_java_double",
     "price_summary",
     "split_fields",
     "split_fields_quoted",
     "strip_controls",
+    "strip_controls_checked",
     "two_decimals",
 ]

@@ -168,8 +168,17 @@ class RecordView:
         return _plain_field(self.trimmed, position)
 
 
-def record_view(line: Column | str, quoted: bool = False) -> RecordView:
-    """A ``RecordView`` over a line column, plain or quote-aware."""
+def record_view(line: Column | str, quoted: bool = False, shared: bool = False) -> RecordView:
+    """A ``RecordView`` over a line column, plain or quote-aware.
+
+    The plain view has two forms with the same results.  By default every
+    field is found by ``substring_index`` searches, each reading only what it
+    needs: right for filter conditions, where Spark evaluates every reference
+    anew.  With ``shared=True`` the comma-trimmed line is split once into at
+    most nine parts and the fields index that array: cheaper when all of the
+    view's expressions sit in one projection, where Spark computes the array
+    once per line.
+    """
     c = _col(line)
     if quoted:
         fields = split_fields_quoted(c)
@@ -177,6 +186,12 @@ def record_view(line: Column | str, quoted: bool = False) -> RecordView:
         is_record = is_wide & (F.get(fields, 0) != F.lit(HEADER_NAMES[0]))
         return RecordView(F.coalesce(is_record, F.lit(False)), is_wide, fields, None)
     trimmed = trim_trailing_commas(c)
+    if shared:
+        # Limit 9: fields 1 to 8 are exact, the ninth part holds the rest.
+        parts = F.split(trimmed, ",", RECORD_WIDTH + 1)
+        is_wide = F.size(parts) >= RECORD_WIDTH
+        is_record = is_wide & (F.get(parts, 0) != F.lit(HEADER_NAMES[0]))
+        return RecordView(is_record, is_wide, parts, None)
     first = F.substring_index(c, ",", 1)
     is_wide = _has_fields(trimmed, RECORD_WIDTH)
     is_record = is_wide & (first != F.lit(HEADER_NAMES[0]))

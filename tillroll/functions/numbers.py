@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import strip_controls
+from tillroll.functions.text import strip_controls, strip_controls_checked
 
 # Java's floating-point literal grammar (Double.valueOf), digits ASCII only.
 JAVA_DOUBLE_PATTERN = (
@@ -47,10 +47,18 @@ def java_double(text: Column) -> Column:
 
 
 def parse_price(raw: Column) -> Column:
-    """Strip U+0000..U+0020 from a raw price field and read it as a Java double."""
+    """Strip U+0000..U+0020 from a raw price field and read it as a Java double.
+
+    Reads ``raw`` once (for filter conditions and unshared expressions).
+    """
     return java_double(strip_controls(raw))
 
 
+def parse_price_checked(raw: Column) -> Column:
+    """``parse_price`` for a column computed by an earlier projection (trims only if needed)."""
+    return java_double(strip_controls_checked(raw))
+
+
 def is_valid_price(price: Column) -> Column:
     """A usable price: parsed, not negative and not NaN (zero and +Infinity stay).
 

@@ -18,11 +18,21 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 
 def strip_controls(col: Column | str) -> Column:
-    """Remove U+0000..U+0020 from both ends of a string column.
+    """Remove U+0000..U+0020 from both ends of a string column or expression.
+
+    Reads its input once, so it suits filter conditions, where Spark does not
+    share repeated sub-expressions.
+    """
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(CONTROL_AND_SPACE))
+
+
+def strip_controls_checked(col: Column | str) -> Column:
+    """``strip_controls`` that trims only fields starting or ending with such a character.
 
     ``btrim`` with a character set walks and indexes the whole string on every
-    call, so it only runs when the first or last character is one of those to
-    remove; most fields pass through untouched.
+    call; checking the first and last character first lets most fields pass
+    untouched.  The input is read up to four times, so pass a column computed
+    by an earlier projection, not an expensive expression.
     """
     c = F.col(col) if isinstance(col, str) else col
     edge = F.lit(" ")

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.fields import COUNTRY, CUSTOMER_ID, STOCK_CODE, UNIT_PRICE, record_view
-from tillroll.functions.numbers import is_valid_price, parse_price
-from tillroll.functions.text import strip_controls
+from tillroll.functions.numbers import is_valid_price, parse_price_checked
+from tillroll.functions.text import strip_controls_checked
 from tillroll.operators.aggregates import COUNT_COLUMN, price_stat_columns
 from tillroll.operators.records import HEADER_FIRST_FIELD
 
@@ -46,8 +46,8 @@ def _keyed(
     record = F.col("_record")
     cleaned = raw.select(
         *kept,
-        F.when(record, strip_controls(F.col("_key"))).alias("_key"),
-        F.when(record, parse_price(F.col("_price"))).alias("_price"),
+        F.when(record, strip_controls_checked(F.col("_key"))).alias("_key"),
+        F.when(record, parse_price_checked(F.col("_price"))).alias("_price"),
     )
     present = F.col("_key") != F.lit("")
     price = F.col("_price")
@@ -66,7 +66,7 @@ def keyed_lines(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """``keep`` columns, the cleaned ``key`` and the valid ``price`` of every line."""
-    view = record_view(F.col(line_col), quoted)
+    view = record_view(F.col(line_col), quoted, shared=True)
     return _keyed(
         lines, view.is_record, view.field(KEY_POSITIONS[key]), view.field(UNIT_PRICE), key, keep
     )

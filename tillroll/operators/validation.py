@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.fields import COUNTRY, UNIT_PRICE, RecordView, record_view
+from tillroll.functions.fields import COUNTRY, UNIT_PRICE, record_view
 from tillroll.functions.numbers import is_valid_price, parse_price
 from tillroll.functions.text import strip_controls
 from tillroll.operators.aggregates import count_by_key
@@ -59,9 +59,10 @@ def reason_column(
     )
 
 
-def _with_reason(lines: DataFrame, view: RecordView, keep: list[str]) -> DataFrame:
+def _with_reason(lines: DataFrame, line_col: str, quoted: bool, keep: list[str]) -> DataFrame:
     # Two projections: the parsed parts, then the reason over them, so the
     # price is parsed once although several tests read it.
+    view = record_view(F.col(line_col), quoted, shared=True)
     kept = [F.col(c) for c in keep]
     parts = lines.select(
         *kept,
@@ -76,7 +77,7 @@ def _with_reason(lines: DataFrame, view: RecordView, keep: list[str]) -> DataFra
 
 def classify_lines(lines: DataFrame, line_col: str = "line", quoted: bool = False) -> DataFrame:
     """Every line with a ``reason`` column; input columns are kept."""
-    return _with_reason(lines, record_view(F.col(line_col), quoted), list(lines.columns))
+    return _with_reason(lines, line_col, quoted, list(lines.columns))
 
 
 def rejected_lines(lines: DataFrame, line_col: str = "line", quoted: bool = False) -> DataFrame:
@@ -94,7 +95,7 @@ def rejected_lines(lines: DataFrame, line_col: str = "line", quoted: bool = Fals
         & is_valid_price(parse_price(view.field(UNIT_PRICE)))
     )
     rejected = lines.where(~F.coalesce(accepted, F.lit(False)))
-    return _with_reason(rejected, view, list(lines.columns))
+    return _with_reason(rejected, line_col, quoted, list(lines.columns))
 
 
 def reason_counts(lines: DataFrame, line_col: str = "line", quoted: bool = False) -> DataFrame:
