@@ -135,3 +135,12 @@ def test_key_trimming_keeps_no_break_space_and_case(spark, tmp_path):
         "\u00a0Valdoria\t1",
         "Ærholm\t1",
     ]
+
+
+def test_both_reports_from_one_scan(spark, tmp_path):
+    from tillroll.plans.jobs import country_reports_job
+
+    src = write_file(tmp_path / "in", "\n".join(DIRTY) + "\n")
+    country_reports_job(spark, str(src), str(tmp_path / "counts"), str(tmp_path / "stats"))
+    assert report_text(tmp_path / "counts") == DIRTY_COUNTS
+    assert report_text(tmp_path / "stats") == DIRTY_STATS

@@ -1,9 +1,10 @@
 """Command line for the folder-in, folder-out jobs.
 
-Run with ``spark-submit -m``-style launchers or plain Python, e.g.::
+Run with ``spark-submit tillroll/cli.py ...`` or plain Python, e.g.::
 
     python -m tillroll.cli count-by-country  IN_DIR OUT_DIR
     python -m tillroll.cli price-stats       IN_DIR OUT_DIR REJECTS_DIR
+    python -m tillroll.cli country-reports   IN_DIR COUNTS_DIR STATS_DIR
     python -m tillroll.cli land              SRC_DIR DEST_DIR
     python -m tillroll.cli replicate         SRC_DIR DEST_DIR --factor 10
     python -m tillroll.cli scaled-count      IN_DIR SCALED_DIR OUT_DIR --files 4
@@ -22,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from tillroll.plans.jobs import (
     count_report_job,
+    country_reports_job,
     merge_count_report_job,
     price_report_job,
     scaled_count_job,
@@ -47,6 +49,12 @@ def _parser() -> argparse.ArgumentParser:
     stats.add_argument("rejects")
     stats.add_argument("--quoted", action="store_true", help="read fields as quoted CSV")
 
+    both = sub.add_parser("country-reports", help="count and price reports from one scan")
+    both.add_argument("input")
+    both.add_argument("counts")
+    both.add_argument("stats")
+    both.add_argument("--quoted", action="store_true", help="read fields as quoted CSV")
+
     land = sub.add_parser("land", help="land raw lines as a text dataset, replacing it")
     land.add_argument("source")
     land.add_argument("dest")
@@ -76,6 +84,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         )
     elif args.command == "price-stats":
         price_report_job(spark, args.input, args.output, args.rejects, quoted=args.quoted)
+    elif args.command == "country-reports":
+        country_reports_job(spark, args.input, args.counts, args.stats, quoted=args.quoted)
     elif args.command == "land":
         land_lines(scan_lines(spark, args.source), args.dest, sources=[args.source])
     elif args.command == "replicate":

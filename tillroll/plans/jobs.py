@@ -9,8 +9,10 @@ the driver.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import COUNT_COLUMN, merge_counts
+from tillroll.operators.keyed import count_and_stats_present, keyed_lines
 from tillroll.operators.records import export_records, malformed_prices
 from tillroll.plans.summaries import price_stats_by_key, transactions_by_key
 from tillroll.session import work_folder
@@ -67,6 +69,31 @@ def price_report_job(
     rejects.write.mode(mode).text(rejects_path)
 
 
+def country_reports_job(
+    spark: SparkSession,
+    input_path: str | list[str],
+    counts_path: str,
+    stats_path: str,
+    quoted: bool = False,
+    mode: str = "overwrite",
+) -> None:
+    """Write the count report and the price statistics report from one scan.
+
+    Both reports come from one aggregate (count, min, max, mean per country),
+    which is written once as a small Parquet table in a work folder under the
+    checkpoint directory; the two reports are then written from that table,
+    so the input lines are read only once.
+    """
+    lines = scan_lines(spark, input_path)
+    combined = count_and_stats_present(keyed_lines(lines, "country", quoted), "country")
+    staging = work_folder(spark, "country-summary")
+    combined.write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    write_report(staged, counts_path, "country", COUNT_COLUMN, mode=mode)
+    priced = staged.where(F.col("min_price").isNotNull())
+    write_report(format_stats(priced), stats_path, "country", SUMMARY_COLUMN, mode=mode)
+
+
 def scaled_count_job(
     spark: SparkSession,
     input_path: str,
