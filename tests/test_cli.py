@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fixtures import CLEAN
+from export_samples import CLEAN
 from tillroll import cli
 
 

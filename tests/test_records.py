@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fixtures import DIRTY, HEADER
+from export_samples import DIRTY, HEADER
 from tillroll.functions.fields import FIELD_NAMES
 from tillroll.operators import (
     classify_lines,

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from fixtures import (
+from export_samples import (
     CLEAN,
     CLEAN_COUNTS,
     CLEAN_STATS,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fixtures import CLEAN, DIRTY
+from export_samples import CLEAN, DIRTY
 from tillroll.operators import count_by_key, merge_counts, replicate
 from tillroll.plans.jobs import count_report_job, merge_count_report_job, price_report_job
 from tillroll.plans.summaries import transactions_by_country, transactions_by_file_and_country

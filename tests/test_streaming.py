@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from fixtures import CLEAN, DIRTY
+from export_samples import CLEAN, DIRTY
 from tillroll.plans.summaries import price_stats_by_country, transactions_by_country
 from tillroll.sources.reports import read_count_report
 from tillroll.sources.tables import FEED_SCHEMA

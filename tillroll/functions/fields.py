@@ -4,9 +4,9 @@ Two splitters are offered, both built only from Spark SQL expressions:
 
 ``split_fields``
     Splits at *every* comma, ignoring quotes, and then drops trailing empty
-    fields.  This is how the original export jobs read a line, and their
-    figures depend on it: a comma inside a quoted Description moves every
-    later field one place to the right.  An empty line, or one made only of
+    fields.  This is the established reading of these export lines, and
+    existing figures depend on it: a comma inside a quoted Description moves
+    every later field one place to the right.  An empty line, or one made only of
     commas, has no fields at all.
 
 ``split_fields_quoted``

@@ -1,7 +1,7 @@
 """Plain-text line datasets: reading, landing and replicating.
 
 A line dataset is a folder of text files, one record per line, as export
-jobs and the original batch jobs exchange them.  Reading uses an explicit
+jobs write them and batch jobs read them.  Reading uses an explicit
 one-column schema.  Hadoop's line reader accepts ``\\n``, ``\\r`` and
 ``\\r\\n`` endings and drops a UTF-8 byte-order mark at the very start of a
 file, which is what an export file's first header line needs.
