@@ -146,3 +146,16 @@ def test_keyed_projection_agrees_with_filter_steps(spark, lines):
         got_prices = rows(keyed.where(F.col("price").isNotNull()), "line_id", "price")
         valid = steps.transform(cast_price).transform(keep_valid_prices)
         assert got_prices == rows(valid, "line_id", "price")
+
+
+def test_quoted_split_handles_very_long_lines(lines_df):
+    # Made-up junk lines: many fields, many escaped quotes, an open quote.
+    df = lines_df(
+        [
+            '"x",' + ",".join(["ab"] * 50000),
+            '"' + 'a""' * 50000 + 'b",x',
+            '"open' + ",ab" * 50000,
+        ]
+    )
+    got = rows(parse_records(df, quoted=True), "field_count")
+    assert got == [(50001,), (2,), (0,)]

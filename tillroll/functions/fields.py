@@ -62,14 +62,19 @@ COUNTRY = 8
 
 # One field of quoted CSV: either a quoted part (with "" standing for a quote)
 # followed by any characters up to the next comma, or an unquoted run that does
-# not start with a quote.  Possessive quantifiers keep a closing quote from
-# being mistaken for half of an escaped pair.
-_QUOTED_FIELD = '"(?:[^"]|"")*+"(?!")[^,]*'
-_PLAIN_FIELD = '(?!")[^,]*'
+# not start with a quote.  The quoted part is written as an unrolled loop with
+# possessive quantifiers: runs of ordinary characters are matched iteratively,
+# the only repetition of a group is per escaped quote, and a closing quote is
+# never taken back to form half of an escaped pair.  This keeps the regex
+# engine's recursion shallow on very long lines.
+_QUOTED_BODY = '[^"]*+(?:""[^"]*+)*+'
+_QUOTED_FIELD = f'"{_QUOTED_BODY}"(?!")[^,]*+'
+_PLAIN_FIELD = '(?!")[^,]*+'
 _FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
-_WHOLE_LINE = f"^{_FIELD}(?:,{_FIELD})*$"
 # Each match takes one field and the comma after it; the empty match at the end
 # of the line adds an empty last field, removed with the other trailing ones.
+# A line is well formed when these matches cover it completely, that is when
+# removing them all leaves nothing; a quote that never closes is left over.
 _EACH_FIELD = f"({_FIELD})(?:,|$)"
 
 
@@ -107,8 +112,8 @@ def _drop_trailing_empty(fields: Column) -> Column:
 
 
 def _unquote(token: Column) -> Column:
-    quoted = F.regexp_extract(token, '^"((?:[^"]|"")*+)"', 1)
-    after = F.regexp_extract(token, '^"(?:[^"]|"")*+"(.*)$', 1)
+    quoted = F.regexp_extract(token, f'^"({_QUOTED_BODY})"', 1)
+    after = F.regexp_extract(token, f'^"{_QUOTED_BODY}"(.*)$', 1)
     return F.when(
         token.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), after)
     ).otherwise(token)
@@ -118,9 +123,8 @@ def split_fields_quoted(line: Column | str) -> Column:
     """Array of fields read as quoted CSV; null when a quote is left open."""
     c = _col(line)
     tokens = F.regexp_extract_all(c, F.lit(_EACH_FIELD), 1)
-    quoted = F.when(
-        c.rlike(_WHOLE_LINE), _drop_trailing_empty(F.transform(tokens, _unquote))
-    )
+    well_formed = F.regexp_replace(c, _EACH_FIELD, "") == F.lit("")
+    quoted = F.when(well_formed, _drop_trailing_empty(F.transform(tokens, _unquote)))
     return F.when(c.contains('"'), quoted).otherwise(split_fields(c))
 
 
