@@ -13,8 +13,10 @@ header preceded by a byte-order mark does not match and is read as data.
 Two entry points exist for the same rules.  ``parse_records`` returns the
 complete parse of every line (field count, eight fields, nothing dropped), and
 the ``drop_*`` steps filter it.  ``export_records`` fuses parsing with the width
-and header tests using substring searches, which avoids building a field array
-per line; it is what the reports use.  Tests check the two agree.
+and header tests using substring searches, which read each field once inside
+a filter; the row-level outputs (malformed lines) use it.  The per-key
+summaries use ``tillroll.operators.keyed`` instead.  Tests check all three
+agree.
 """
 
 from __future__ import annotations
