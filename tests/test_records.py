@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from export_samples import DIRTY, HEADER
-from tillroll.functions.fields import FIELD_NAMES
+from tillroll.functions.fields import FIELD_NAMES, split_fields_quoted
 from tillroll.operators import (
     classify_lines,
     drop_header_rows,
@@ -159,3 +159,41 @@ def test_quoted_split_handles_very_long_lines(lines_df):
     )
     got = rows(parse_records(df, quoted=True), "field_count")
     assert got == [(50001,), (2,), (0,)]
+
+
+csv_field = st.text(alphabet=st.sampled_from(list('ab ,"\t')), max_size=5)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(csv_field, min_size=1, max_size=10), min_size=1, max_size=20))
+def test_quoted_split_matches_python_csv(spark, records):
+    # Random made-up records written as CSV; splitting must give the fields back.
+    import csv
+    import io
+
+    lines = []
+    for fields in records:
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(fields)
+        lines.append(out.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id bigint, line string")
+    got = [r.f for r in df.select("line_id", split_fields_quoted(F.col("line")).alias("f")).orderBy("line_id").collect()]
+    for line, fields in zip(lines, got):
+        expected = next(csv.reader([line]))
+        while expected and expected[-1] == "":
+            expected.pop()
+        assert fields == expected, line
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(line_text, min_size=1, max_size=30))
+def test_plain_split_matches_split_at_every_comma(spark, lines):
+    # Random made-up lines against a direct split in Python.
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id bigint, line string")
+    got = rows(parse_records(df), "line_id", "field_count", *FIELD_NAMES)
+    for line, row in zip(lines, got):
+        parts = line.split(",")
+        while parts and parts[-1] == "":
+            parts.pop()
+        padded = parts[:8] + [None] * (8 - min(len(parts), 8))
+        assert row == (row[0], len(parts), *padded), line
