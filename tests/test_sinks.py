@@ -38,7 +38,7 @@ def test_land_round_trip_keeps_every_line(spark, tmp_path, lines_df):
     assert multiset(scan_lines(spark, dest)) == Counter(ODD_LINES)
 
 
-def test_marked_line_alone_in_a_task_is_still_first_only_if_alone(spark, tmp_path, lines_df):
+def test_marked_line_is_not_written_first(spark, tmp_path, lines_df):
     df = lines_df(["\ufeffdata", "plain"]).coalesce(1)
     dest = str(tmp_path / "landed")
     land_lines(df, dest)
@@ -167,3 +167,14 @@ def test_ingest_and_scaled_count(spark, tmp_path, lines_df):
     once = {r.country: r.transaction_count for r in transactions_by_country(scan_lines(spark, dest)).collect()}
     tenfold = scaled_transactions_by_country(scan_lines(spark, dest), 10)
     assert {r.country: r.transaction_count for r in tenfold.collect()} == {k: 10 * v for k, v in once.items()}
+
+
+def test_marked_lines_survive_a_session_file_size_limit(spark, tmp_path, lines_df):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    try:
+        df = lines_df(["plain", "﻿marked", "﻿marked"]).coalesce(1)
+        dest = str(tmp_path / "landed")
+        land_lines(df, dest)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert multiset(scan_lines(spark, dest)) == Counter(["plain", "﻿marked", "﻿marked"])

@@ -60,12 +60,18 @@ def refuse_inside(dest: str, sources: list[str] | str | None) -> None:
 
 
 def write_lines(lines: DataFrame, dest: str, mode: str = "overwrite", line_col: str = "line") -> None:
-    """Write one text line per row of ``line_col`` to the folder ``dest``."""
+    """Write one text line per row of ``line_col`` to the folder ``dest``.
+
+    Each task writes exactly one file (``maxRecordsPerFile`` is pinned to no
+    limit, whatever the session says), so ordering a task's lines decides
+    which line opens the file.
+    """
     bom_last = F.col(line_col).startswith(BYTE_ORDER_MARK)
     (
         lines.select(F.col(line_col).alias("line"))
         .sortWithinPartitions(F.coalesce(bom_last, F.lit(False)))
         .write.mode(mode)
+        .option("maxRecordsPerFile", 0)
         .text(dest)
     )
 
