@@ -172,9 +172,9 @@ def test_ingest_and_scaled_count(spark, tmp_path, lines_df):
 def test_marked_lines_survive_a_session_file_size_limit(spark, tmp_path, lines_df):
     spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
     try:
-        df = lines_df(["plain", "﻿marked", "﻿marked"]).coalesce(1)
+        df = lines_df(["plain", "\ufeffmarked", "\ufeffmarked"]).coalesce(1)
         dest = str(tmp_path / "landed")
         land_lines(df, dest)
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
-    assert multiset(scan_lines(spark, dest)) == Counter(["plain", "﻿marked", "﻿marked"])
+    assert multiset(scan_lines(spark, dest)) == Counter(["plain", "\ufeffmarked", "\ufeffmarked"])
