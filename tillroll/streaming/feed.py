@@ -73,20 +73,48 @@ def feed_rejected_lines(feed: DataFrame) -> DataFrame:
     return rejected_lines(feed.select(*FEED_COLUMNS))
 
 
+# Partitions of a stream's aggregate state.  The state holds one row per key,
+# and every micro-batch runs one task per state partition, so a handful is
+# plenty even when the input is huge (the input side is partitioned by files).
+STATE_PARTITIONS = 16
+
+
 def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, mode: str):
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger) if trigger else writer
 
 
+def _start_stateful(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose state gets ``state_partitions`` partitions on its first run.
+
+    The number is read when the query starts for the first time and kept in
+    its checkpoint afterwards; the session setting is restored at once.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_result_table(
-    result: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+    result: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Replace the Parquet table at ``table_path`` with the full result after each micro-batch."""
 
     def replace_table(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
 
-    return _writer(result, checkpoint, trigger, "complete").foreachBatch(replace_table).start()
+    writer = _writer(result, checkpoint, trigger, "complete").foreachBatch(replace_table)
+    return _start_stateful(writer, result.sparkSession, state_partitions)
 
 
 def start_count_report(
@@ -95,13 +123,15 @@ def start_count_report(
     checkpoint: str,
     key: str = "country",
     trigger: dict | None = None,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Rewrite the sorted ``key<TAB>count`` report after each micro-batch."""
 
     def replace_report(batch: DataFrame, epoch_id: int) -> None:
         write_report(batch, report_path, key, COUNT_COLUMN, mode="overwrite")
 
-    return _writer(counts, checkpoint, trigger, "complete").foreachBatch(replace_report).start()
+    writer = _writer(counts, checkpoint, trigger, "complete").foreachBatch(replace_report)
+    return _start_stateful(writer, counts.sparkSession, state_partitions)
 
 
 def start_append(
