@@ -16,13 +16,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit these jobs at any scale: adaptive execution re-plans
-# shuffles at run time (coalescing the small per-key results, splitting skewed
-# partitions), and timestamps are kept in UTC.
+# Settings that suit these jobs at any scale: adaptive execution coalesces the
+# small per-key results after each shuffle (a per-country report becomes one
+# file), and feed timestamps are kept in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
