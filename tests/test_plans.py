@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from tillroll.plans import summaries
 from tillroll.sources.tables import read_retail_feed, read_retail_lines, read_retail_records
 
 
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def formatted(df) -> str:
-    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_count_reads_only_the_line_column(spark, data_dir):
