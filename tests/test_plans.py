@@ -47,3 +47,14 @@ def test_all_sources_use_a_single_exchange(spark, data_dir):
 def test_records_filters_reach_the_scan(spark, data_dir):
     df = summaries.transactions_by_country_records(read_retail_records(spark, str(data_dir / "sf0.001")))
     assert "PushedFilters: [IsNotNull(country)]" in formatted(df)
+
+
+def test_each_line_is_split_in_one_projection(spark, data_dir):
+    # Spark shares a sub-expression repeated inside one projection, never
+    # across a filter; so the split must sit in exactly one Project node.
+    lines = read_retail_lines(spark, str(data_dir / "sf0.001"))
+    for df in (summaries.transactions_by_country(lines), summaries.price_stats_by_country(lines)):
+        nodes = formatted(df).split("\n\n(")[1:]
+        with_split = [node.split("\n", 1)[0] for node in nodes if "split(" in node]
+        assert len(with_split) == 1 and "Project" in with_split[0]
+        assert not any("Filter" in node.split("\n", 1)[0] and "regexp" in node for node in nodes)
