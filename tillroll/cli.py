@@ -1,6 +1,6 @@
 """Command line for the folder-in, folder-out jobs.
 
-Run with ``spark-submit tillroll/cli.py ...`` or plain Python, e.g.::
+Run with ``python -m tillroll.cli`` (or ``python -m tillroll``), e.g.::
 
     python -m tillroll.cli count-by-country  IN_DIR OUT_DIR
     python -m tillroll.cli price-stats       IN_DIR OUT_DIR REJECTS_DIR
