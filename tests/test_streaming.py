@@ -101,3 +101,39 @@ def test_streamed_lines_land_once(spark, tmp_path):
     dest = str(tmp_path / "landed")
     run_with_restarts(spark, tmp_path, lambda src, cp: stream.start_land_lines(src, dest, cp, NOW))
     assert Counter(r.line for r in scan_lines(spark, dest).collect()) == Counter(all_lines())
+
+
+def test_stop_at_any_moment_then_restart(spark, tmp_path):
+    import time
+
+    incoming, checkpoint = str(tmp_path / "incoming"), str(tmp_path / "checkpoint")
+    table, sink = str(tmp_path / "table"), str(tmp_path / "sink")
+    lines = (DIRTY + CLEAN) * 3
+    for i in range(0, len(lines), 6):
+        spark.createDataFrame(feed_rows(lines[i : i + 6], i), FEED_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(incoming)
+
+    def start(trigger):
+        source = stream.read_feed(spark, incoming, max_files_per_trigger=1)
+        counts = stream.start_result_table(
+            stream.feed_country_counts(source), table, checkpoint + "-counts", trigger
+        )
+        rejects = stream.start_append(
+            stream.feed_malformed_lines(source), sink, checkpoint + "-rejects", trigger=trigger
+        )
+        return counts, rejects
+
+    running = start({"processingTime": "0 seconds"})
+    time.sleep(4)  # stop wherever the queries happen to be
+    for query in running:
+        query.stop()
+    for query in start(NOW):
+        query.awaitTermination()
+        query.stop()
+
+    batch = spark.createDataFrame(feed_rows(lines), FEED_SCHEMA)
+    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert got == sorted(tuple(r) for r in transactions_by_country(batch).collect())
+    want = Counter(r.feed_offset for r in stream.feed_malformed_lines(batch).collect())
+    assert Counter(r.feed_offset for r in spark.read.parquet(sink).collect()) == want
