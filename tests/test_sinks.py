@@ -178,3 +178,15 @@ def test_marked_lines_survive_a_session_file_size_limit(spark, tmp_path, lines_d
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     assert multiset(scan_lines(spark, dest)) == Counter(["plain", "\ufeffmarked", "\ufeffmarked"])
+
+
+def test_task_holding_only_marked_lines(spark, tmp_path, lines_df):
+    # Made-up lines that all start with U+FEFF, one of them with two marks.
+    marked = ["\ufeffa", "\ufeffb", "\ufeff\ufeffc"]
+    for order in (marked, marked[::-1]):
+        dest = str(tmp_path / f"landed-{order[0]}")
+        land_lines(lines_df(order).coalesce(1), dest)
+        assert multiset(scan_lines(spark, dest)) == Counter(marked)
+    dest = str(tmp_path / "tenfold")
+    replicate_lines(lines_df(marked).repartition(5), dest, 10)
+    assert multiset(scan_lines(spark, dest)) == Counter({m: 10 for m in marked})

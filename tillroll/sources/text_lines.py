@@ -7,10 +7,12 @@ one-column schema.  Hadoop's line reader accepts ``\\n``, ``\\r`` and
 file, which is what an export file's first header line needs.
 
 The same rule would silently eat a mark that starts a *data* line if that line
-happened to open a written file.  The writers therefore order each task's
-lines so that a line starting with U+FEFF never comes first unless the task
-holds nothing else; the order of other lines is kept.  That is a per-task sort
-on one boolean key (a linear radix sort), with no shuffle.
+happened to open a written file.  Each write task writes one file, so the
+writers give the first line of each task one extra mark when it already
+starts with one: the reader removes exactly that mark and the line reads back
+unchanged.  The first line of a task is found with
+``monotonically_increasing_id``, whose lower 33 bits number the rows within
+their partition; no sort or shuffle is needed.
 """
 
 from __future__ import annotations
@@ -59,21 +61,23 @@ def refuse_inside(dest: str, sources: list[str] | str | None) -> None:
             raise ValueError(f"destination {dest!r} is the source or inside it: {source!r}")
 
 
+# Mask of the row number within a partition in monotonically_increasing_id.
+_ROW_IN_PARTITION = (1 << 33) - 1
+
+
 def write_lines(lines: DataFrame, dest: str, mode: str = "overwrite", line_col: str = "line") -> None:
     """Write one text line per row of ``line_col`` to the folder ``dest``.
 
     Each task writes exactly one file (``maxRecordsPerFile`` is pinned to no
-    limit, whatever the session says), so ordering a task's lines decides
-    which line opens the file.
+    limit, whatever the session says); a marked first line gets the extra mark
+    described above.
     """
-    bom_last = F.col(line_col).startswith(BYTE_ORDER_MARK)
-    (
-        lines.select(F.col(line_col).alias("line"))
-        .sortWithinPartitions(F.coalesce(bom_last, F.lit(False)))
-        .write.mode(mode)
-        .option("maxRecordsPerFile", 0)
-        .text(dest)
-    )
+    line = F.col(line_col)
+    first_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION)) == F.lit(0)
+    protected = F.when(
+        first_in_task & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
+    ).otherwise(line)
+    lines.select(protected.alias("line")).write.mode(mode).option("maxRecordsPerFile", 0).text(dest)
 
 
 def land_lines(
