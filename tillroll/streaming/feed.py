@@ -76,7 +76,7 @@ def feed_rejected_lines(feed: DataFrame) -> DataFrame:
 # Partitions of a stream's aggregate state.  The state holds one row per key,
 # and every micro-batch runs one task per state partition, so a handful is
 # plenty even when the input is huge (the input side is partitioned by files).
-STATE_PARTITIONS = 16
+STATE_PARTITIONS = 8
 
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, mode: str):
