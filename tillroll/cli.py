@@ -34,6 +34,9 @@ from tillroll.sources.text_lines import land_lines, replicate_lines, scan_lines
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__.split("\n\n")[0])
+    parser.add_argument(
+        "--spark-ui", action="store_true", help="serve Spark's web UI (off for unattended runs)"
+    )
     sub = parser.add_subparsers(dest="command", required=True)
 
     count = sub.add_parser("count-by-country", help="invoice lines per country report")
@@ -100,7 +103,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = configure(SparkSession.builder.appName(f"tillroll {args.command}")).getOrCreate()
+    builder = configure(SparkSession.builder.appName(f"tillroll {args.command}"))
+    builder = builder.config("spark.ui.enabled", "true" if args.spark_ui else "false")
+    spark = builder.getOrCreate()
     try:
         run(args, spark)
     except Exception as exc:
