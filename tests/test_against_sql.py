@@ -60,3 +60,18 @@ def test_query_matches_sql(spark, data_dir, folder, query, sql):
     assert df.columns == columns
     problems = compare_rows([tuple(r) for r in df.collect()], expected)
     assert not problems, problems
+
+
+def test_price_report_rejects_match_sql(spark, data_dir, tmp_path):
+    from collections import Counter
+
+    from tillroll.plans.jobs import price_report_job
+    from tillroll.sources import land_lines, read_retail_lines, scan_lines
+
+    tables = str(data_dir / "sf0.01")
+    landed, report, rejects = (str(tmp_path / n) for n in ("lines", "report", "rejects"))
+    land_lines(read_retail_lines(spark, tables), landed)
+    price_report_job(spark, landed, report, rejects)
+    _, expected = duckdb_rows(tables, load("malformed_price_lines"))
+    got = Counter(r.line for r in scan_lines(spark, rejects).collect())
+    assert got == Counter(line for _, line in expected)

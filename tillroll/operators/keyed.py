@@ -29,7 +29,13 @@ KEY_POSITIONS = {"country": COUNTRY, "stock_code": STOCK_CODE, "customer_id": CU
 
 
 def _keyed(
-    rows: DataFrame, is_record: Column, raw_key: Column, raw_price: Column, key: str, keep: tuple
+    rows: DataFrame,
+    is_record: Column,
+    raw_key: Column,
+    raw_price: Column,
+    key: str,
+    keep: tuple,
+    malformed_of: Column | None = None,
 ) -> DataFrame:
     """Three narrow projections: raw fields, cleaned values, then key and price.
 
@@ -40,14 +46,24 @@ def _keyed(
     three stages run in the same code-generated span.
     """
     kept = [F.col(c) for c in keep]
+    extra = [] if malformed_of is None else [malformed_of.alias("_text")]
     raw = rows.select(
-        *kept, is_record.alias("_record"), raw_key.alias("_key"), raw_price.alias("_price")
+        *kept,
+        is_record.alias("_record"),
+        raw_key.alias("_key"),
+        raw_price.alias("_price"),
+        *extra,
     )
     record = F.col("_record")
+    parsed = F.when(record, parse_price_checked(F.col("_price")))
+    malformed = [] if malformed_of is None else [
+        F.when(record & parsed.isNull(), F.col("_text")).alias("malformed_line")
+    ]
     cleaned = raw.select(
         *kept,
         F.when(record, strip_controls_checked(F.col("_key"))).alias("_key"),
-        F.when(record, parse_price_checked(F.col("_price"))).alias("_price"),
+        parsed.alias("_price"),
+        *malformed,
     )
     present = F.col("_key") != F.lit("")
     price = F.col("_price")
@@ -55,6 +71,7 @@ def _keyed(
         *kept,
         F.when(present, F.col("_key")).alias(key),
         F.when(present & is_valid_price(price), price).alias("price"),
+        *([] if malformed_of is None else [F.col("malformed_line")]),
     )
 
 
@@ -64,11 +81,24 @@ def keyed_lines(
     quoted: bool = False,
     line_col: str = "line",
     keep: tuple[str, ...] = (),
+    with_malformed: bool = False,
 ) -> DataFrame:
-    """``keep`` columns, the cleaned ``key`` and the valid ``price`` of every line."""
+    """``keep`` columns, the cleaned ``key`` and the valid ``price`` of every line.
+
+    With ``with_malformed=True`` a ``malformed_line`` column holds the raw line
+    of every record whose price does not parse (blank keys included) and is
+    null otherwise, so a price report and its rejects can share one pass.
+    """
     view = record_view(F.col(line_col), quoted, shared=True)
+    malformed_of = F.col(line_col) if with_malformed else None
     return _keyed(
-        lines, view.is_record, view.field(KEY_POSITIONS[key]), view.field(UNIT_PRICE), key, keep
+        lines,
+        view.is_record,
+        view.field(KEY_POSITIONS[key]),
+        view.field(UNIT_PRICE),
+        key,
+        keep,
+        malformed_of,
     )
 
 

@@ -8,13 +8,13 @@ the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import COUNT_COLUMN, merge_counts
-from tillroll.operators.keyed import count_and_stats_present, keyed_lines
-from tillroll.operators.records import export_records, malformed_prices
-from tillroll.plans.summaries import price_stats_by_key, transactions_by_key
+from tillroll.operators.keyed import count_and_stats_present, keyed_lines, stats_present
+from tillroll.plans.summaries import transactions_by_key
 from tillroll.session import work_folder
 from tillroll.sources.reports import (
     SUMMARY_COLUMN,
@@ -58,15 +58,22 @@ def price_report_job(
     price, sorted by key.  ``rejects_path`` receives the raw text of every
     record (width and header tests passed) whose price does not parse, blank
     keys included.  With the default mode nothing is written when
-    ``output_path`` already exists.  The input is scanned twice, once per
-    output, rather than cached: a re-scan survives lost executors and needs no
-    memory sized to the data.
+    ``output_path`` already exists.
+
+    Each line is read and parsed once into a narrow row (key, valid price,
+    and the raw line only where the price is malformed) that is persisted in
+    memory and on local disk for the two outputs; partitions lost with an
+    executor are recomputed from the input.
     """
-    lines = scan_lines(spark, input_path)
-    stats = format_stats(price_stats_by_key(lines, key, quoted), key)
-    write_report(stats, output_path, key, SUMMARY_COLUMN, mode=mode)
-    rejects = malformed_prices(export_records(lines, quoted=quoted)).select("line")
-    rejects.write.mode(mode).text(rejects_path)
+    narrow = keyed_lines(scan_lines(spark, input_path), key, quoted, with_malformed=True)
+    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = format_stats(stats_present(narrow.select(key, "price"), key), key)
+        write_report(stats, output_path, key, SUMMARY_COLUMN, mode=mode)
+        rejects = narrow.where(F.col("malformed_line").isNotNull())
+        rejects.select(F.col("malformed_line").alias("line")).write.mode(mode).text(rejects_path)
+    finally:
+        narrow.unpersist()
 
 
 def country_reports_job(
