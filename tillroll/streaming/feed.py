@@ -148,5 +148,10 @@ def start_append(
 def start_land_lines(
     feed: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append every feed line, unchanged, to the text dataset at ``path``."""
+    """Append every feed line, unchanged, to the text dataset at ``path``.
+
+    The file sink commits each micro-batch exactly once.  Unlike the batch
+    line writers it cannot protect a line starting with U+FEFF that opens one
+    of its files (such a line reads back without the mark).
+    """
     return start_append(feed.select("line"), path, checkpoint, "text", trigger)
