@@ -36,8 +36,8 @@ from tillroll.functions.fields import (
     split_fields_quoted,
     UNIT_PRICE,
 )
-from tillroll.functions.numbers import is_valid_price, parse_price
-from tillroll.functions.text import strip_controls
+from tillroll.functions.numbers import is_valid_price, parse_price, parse_price_checked
+from tillroll.functions.text import strip_controls, strip_controls_checked
 
 HEADER_FIRST_FIELD = HEADER_NAMES[0]
 
@@ -136,17 +136,19 @@ def valid_records(lines: DataFrame, line_col: str = "line", quoted: bool = False
     Records with a blank country are dropped.  ``price`` is null unless it is
     a valid price (parsed, ``>= 0``, not NaN); rows with a malformed or
     invalid price are kept, so the same table feeds both counts and
-    statistics.  The price is parsed once, in its own projection.
+    statistics.  The filter reads each field it needs once; the kept lines
+    are then split once for all eight fields, and the price is parsed once,
+    in its own projection.
     """
     view = record_view(F.col(line_col), quoted)
-    country = strip_controls(view.field(COUNTRY))
-    kept = lines.where(view.is_record & (country != F.lit("")))
+    kept = lines.where(view.is_record & (strip_controls(view.field(COUNTRY)) != F.lit("")))
+    shared = record_view(F.col(line_col), quoted, shared=True)
     names = [*lines.columns, *FIELD_NAMES]
     parts = kept.select(
         *[F.col(c) for c in lines.columns],
-        *[view.field(i + 1).alias(name) for i, name in enumerate(FIELD_NAMES[:-1])],
-        country.alias("country"),
-        parse_price(view.field(UNIT_PRICE)).alias("_price"),
+        *[shared.field(i + 1).alias(name) for i, name in enumerate(FIELD_NAMES[:-1])],
+        strip_controls_checked(shared.field(COUNTRY)).alias("country"),
+        parse_price_checked(shared.field(UNIT_PRICE)).alias("_price"),
     )
     price = F.col("_price")
     return parts.select(*names, F.when(is_valid_price(price), price).alias("price"))
