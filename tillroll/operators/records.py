@@ -13,8 +13,8 @@ header preceded by a byte-order mark does not match and is read as data.
 Two entry points exist for the same rules.  ``parse_records`` returns the
 complete parse of every line (field count, eight fields, nothing dropped), and
 the ``drop_*`` steps filter it.  ``export_records`` fuses parsing with the width
-and header tests using substring searches, which read each field once inside
-a filter; the row-level outputs (malformed lines) use it.  The per-key
+and header tests, which it runs as substring searches inside the filter; the
+row-level outputs (malformed lines) use it.  The per-key
 summaries use ``tillroll.operators.keyed`` instead.  Tests check all three
 agree.
 """
@@ -75,18 +75,20 @@ def export_records(lines: DataFrame, line_col: str = "line", quoted: bool = Fals
     """Records of an export: parse, then keep wide enough non-header lines.
 
     Equivalent to ``parse_records`` followed by ``drop_short_records`` and
-    ``drop_header_rows``, minus the ``field_count`` column.  The plain split is
-    written with substring searches so no array is built per line.
+    ``drop_header_rows``, minus the ``field_count`` column.  The record test
+    uses substring searches, which a filter evaluates cheaply; the kept lines
+    are then split once for all eight fields.
     """
     if quoted:
         parsed = parse_records(lines, line_col, quoted=True)
         return parsed.transform(drop_short_records).transform(drop_header_rows).drop(
             "field_count"
         )
-    view = record_view(F.col(line_col))
-    return lines.where(view.is_record).select(
+    kept = lines.where(record_view(F.col(line_col)).is_record)
+    shared = record_view(F.col(line_col), shared=True)
+    return kept.select(
         *[F.col(c) for c in lines.columns],
-        *[view.field(i + 1).alias(name) for i, name in enumerate(FIELD_NAMES)],
+        *[shared.field(i + 1).alias(name) for i, name in enumerate(FIELD_NAMES)],
     )
 
 
