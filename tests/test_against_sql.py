@@ -75,3 +75,19 @@ def test_price_report_rejects_match_sql(spark, data_dir, tmp_path):
     _, expected = duckdb_rows(tables, load("malformed_price_lines"))
     got = Counter(r.line for r in scan_lines(spark, rejects).collect())
     assert got == Counter(line for _, line in expected)
+
+
+def test_combined_reports_equal_separate_jobs(spark, data_dir, tmp_path):
+    from tillroll.plans.jobs import count_report_job, country_reports_job, price_report_job
+    from tillroll.sources import land_lines, read_retail_lines
+
+    def text(folder):
+        return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+    landed = str(tmp_path / "lines")
+    land_lines(read_retail_lines(spark, str(data_dir / "sf0.01")), landed)
+    country_reports_job(spark, landed, str(tmp_path / "counts"), str(tmp_path / "stats"))
+    count_report_job(spark, landed, str(tmp_path / "counts2"))
+    price_report_job(spark, landed, str(tmp_path / "stats2"), str(tmp_path / "rejects2"))
+    assert text(tmp_path / "counts") == text(tmp_path / "counts2")
+    assert text(tmp_path / "stats") == text(tmp_path / "stats2")
