@@ -65,16 +65,19 @@ def valid_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_price_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that are records but whose unit price does not parse (reject table)."""
     lines = read_retail_lines(spark, tables_dir).select("line_id", "line")
     return summaries.malformed_price_lines(lines)
 
 
 def malformed_price_lines_quoted_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reject table under the quote-aware split."""
     lines = read_retail_lines(spark, tables_dir).select("line_id", "line")
     return summaries.malformed_price_lines(lines, quoted=True)
 
 
 def malformed_price_counts_by_file_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed-price lines per export file, to find files that need repair."""
     return summaries.malformed_price_counts_by_file(read_retail_lines(spark, tables_dir))
 
 
@@ -91,6 +94,7 @@ def rejected_lines_by_reason_query(spark: SparkSession, tables_dir: str) -> Data
 
 
 def reject_reason_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per first failed test, ``accepted`` included; sums to the line count."""
     return reason_counts(read_retail_lines(spark, tables_dir))
 
 
@@ -98,48 +102,62 @@ def reject_reason_counts_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def price_stats_by_country_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, maximum and mean valid unit price per country, as numbers."""
     return summaries.price_stats_by_country(read_retail_lines(spark, tables_dir))
 
 
 def price_stats_by_country_quoted_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price statistics per country under the quote-aware split."""
     return summaries.price_stats_by_country(read_retail_lines(spark, tables_dir), quoted=True)
 
 
 def transactions_by_country_quoted_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines per country under the quote-aware split."""
     return summaries.transactions_by_country(read_retail_lines(spark, tables_dir), quoted=True)
 
 
 def transactions_and_price_stats_by_country_query(
     spark: SparkSession, tables_dir: str
 ) -> DataFrame:
+    """Count and price statistics per country from one scan.
+
+    The statistics are null for a country without a valid price.
+    """
     return summaries.transactions_and_price_stats_by_country(read_retail_lines(spark, tables_dir))
 
 
 def transactions_by_file_and_country_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines per export file and country: partial counts of the country totals."""
     return summaries.transactions_by_file_and_country(read_retail_lines(spark, tables_dir))
 
 
 def transactions_by_stock_code_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines per stock code."""
     return summaries.transactions_by_key(read_retail_lines(spark, tables_dir), "stock_code")
 
 
 def price_stats_by_stock_code_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price statistics per stock code."""
     return summaries.price_stats_by_key(read_retail_lines(spark, tables_dir), "stock_code")
 
 
 def transactions_by_customer_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines per customer; lines without a customer are left out."""
     return summaries.transactions_by_key(read_retail_lines(spark, tables_dir), "customer_id")
 
 
 def price_stats_by_customer_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price statistics per customer."""
     return summaries.price_stats_by_key(read_retail_lines(spark, tables_dir), "customer_id")
 
 
 def cancellations_by_country_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines, cancelled lines and their share per country."""
     return summaries.cancellations_by_country(read_retail_lines(spark, tables_dir))
 
 
 def shifted_lines_by_country_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country of the quote-aware split, lines the plain split keys differently."""
     return summaries.shifted_lines_by_country(read_retail_lines(spark, tables_dir))
 
 
@@ -147,18 +165,22 @@ def shifted_lines_by_country_query(spark: SparkSession, tables_dir: str) -> Data
 
 
 def transactions_by_country_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines per country over the split records."""
     return summaries.transactions_by_country_records(read_retail_records(spark, tables_dir))
 
 
 def price_stats_by_country_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price statistics per country over the split records."""
     return summaries.price_stats_by_country_records(read_retail_records(spark, tables_dir))
 
 
 def malformed_price_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split records, unchanged, whose unit price is missing or does not parse."""
     return summaries.malformed_price_records(read_retail_records(spark, tables_dir))
 
 
 def transactions_by_country_all_sources_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines per country summed over export lines, split records and the feed."""
     return summaries.transactions_by_country_all_sources(
         read_retail_lines(spark, tables_dir),
         read_retail_records(spark, tables_dir),
