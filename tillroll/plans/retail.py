@@ -90,7 +90,8 @@ def rejected_lines_by_reason_query(spark: SparkSession, tables_dir: str) -> Data
     lines = read_retail_lines(spark, tables_dir)
     quarantine = work_folder(spark, "quarantine")
     rejected_lines(lines).write.parquet(quarantine)
-    return spark.read.parquet(quarantine).select("line_id", "file_name", "line_no", "line", "reason")
+    columns = ("line_id", "file_name", "line_no", "line", "reason")
+    return spark.read.parquet(quarantine).select(*columns)
 
 
 def reject_reason_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
