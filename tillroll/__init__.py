@@ -20,3 +20,5 @@ Packages:
 ``tillroll.streaming``
     The same summaries kept current over a stream of arriving lines.
 """
+
+__version__ = "0.1.0"
