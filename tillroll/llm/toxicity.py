@@ -12,6 +12,7 @@ by word beginnings, so inflected and compounded forms are found as well.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import product
 from typing import NamedTuple
@@ -33,6 +34,12 @@ GRAMMAR_WORDS = {
     REPORT: "said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 
+# Insults that are known before any document is read.
+KNOWN_INSULTS = (
+    "idiot moron loser scum stupid pathetic worthless disgusting trash clown "
+    "trottel dumm abschaum crétin imbécile ordure idiota imbécil estúpido"
+)
+
 # A word is looked up whole (its first eight bytes) and by these beginnings.
 STEMS = (4, 5, 6)
 WHOLE = 8
@@ -40,8 +47,11 @@ WHOLE = 8
 # The model is fitted on at most this many labelled documents of either label.
 SAMPLE = 5_000
 MOST_INSULTS = 20_000
-LEAST_DOCUMENTS = 5
+
+# An insult is at least exp(3.5) times as common in toxic documents, and so many
+# toxic documents share it by chance with a probability of exp(-14) at most.
 LEAST_LOG_ODDS = 3.5
+LEAST_SURPRISE = 14.0
 
 SCORES = "doc_id long, held_out boolean, score double"
 
@@ -55,6 +65,7 @@ class Transducer(NamedTuple):
 
 
 ABUSE = Transducer("none", {("none", INSULT): "insult", ("none", THREAT): "threat", ("threat", INSULT): "both", ("insult", THREAT): "both"}, {"none": 0.0, "insult": 1.0, "threat": 0.0, "both": 1.5})
+
 AIM = Transducer("nobody", {("nobody", TARGET): "someone"}, {"nobody": 0.8, "someone": 1.0})
 DENIAL = Transducer("open", {("open", NEGATION): "denied", ("open", INSULT): "said"}, {"open": 1.0, "said": 1.0, "denied": 0.6})
 SPEECH = Transducer("own", {("own", REPORT): "reported", ("own", INSULT): "said"}, {"own": 1.0, "said": 1.0, "reported": 0.7})
@@ -118,7 +129,7 @@ class Lexicon:
 
     def __init__(self, insults: list[int]):
         symbols = {}
-        for symbol, listed in GRAMMAR_WORDS.items():
+        for symbol, listed in [*GRAMMAR_WORDS.items(), (INSULT, KNOWN_INSULTS)]:
             data = np.frombuffer(listed.encode(), dtype=np.uint8)
             symbols |= dict.fromkeys(mix(read_words(data, np.array([0, len(data)])).packed).tolist(), symbol)
         self.symbols = symbols | dict.fromkeys(insults, INSULT)
@@ -215,12 +226,13 @@ def train(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> Mode
     sample = docs.join(chosen, "doc_id").select("toxic", "text").persist()
     sizes = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
+    surprise = F.col("in_toxic") * math.log((clean + toxic + 1) / (toxic + 1))
     odds = F.log((F.col("in_toxic") + 0.5) / (toxic + 1)) - F.log((F.col("in_clean") + 0.5) / (clean + 1))
     insults = (
         sample.mapInArrow(_keys_of_texts, "toxic int, key long")
         .groupBy("key")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-        .where((F.col("in_toxic") >= LEAST_DOCUMENTS) & (odds >= LEAST_LOG_ODDS))
+        .where((surprise >= LEAST_SURPRISE) & (odds >= LEAST_LOG_ODDS))
         .orderBy(F.desc("in_toxic"), "key")
         .limit(MOST_INSULTS)
         .collect()
