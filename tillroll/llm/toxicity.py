@@ -45,11 +45,14 @@ STEMS = (4, 5, 6)
 WHOLE = 8
 
 # The model is fitted on at most this many labelled documents of either label.
-SAMPLE = 5_000
+SAMPLE = 3_000
 MOST_INSULTS = 20_000
 
-# An insult is at least exp(3.5) times as common in toxic documents, and so many
-# toxic documents share it by chance with a probability of exp(-14) at most.
+# A word is counted once for each different word before it, so that copies of one
+# text do not make its words look typical, and a beginning once for each different
+# word that has it. An insult is at least exp(3.5) times as
+# common in toxic documents, and has its count there by chance with a probability
+# of exp(-14) at most.
 LEAST_LOG_ODDS = 3.5
 LEAST_SURPRISE = 14.0
 
@@ -177,19 +180,23 @@ def clause_features(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
 
 
 def _keys_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word hashes of each labelled text."""
+    """The word hashes of labelled texts, each with the hash of a neighbour.
+
+    That is the word before for a whole word, and the whole word for a beginning.
+    """
     for batch in batches:
         for row, data, offsets in text_slices(batch.column(1)):
-            words = read_words(data, offsets) if len(data) else None
-            for text in range(len(offsets) - 1):
-                keys = np.zeros(0, np.uint64)
-                if words is not None:
-                    a, b = np.searchsorted(words.starts, offsets[text : text + 2])
-                    own = Words(words.starts[a:b], words.lengths[a:b], words.packed[a:b])
-                    keys = np.unique(np.concatenate([k for _, k in word_keys(own)]))
-                toxic = batch.column(0)[row + text].as_py()
-                columns = [pa.array(np.full(len(keys), toxic, np.int32)), pa.array(keys.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["toxic", "key"])
+            if not len(data):
+                continue
+            words = read_words(data, offsets)
+            toxic = batch.column(0).slice(row, len(offsets) - 1).to_numpy(zero_copy_only=False)
+            toxic = np.repeat(toxic, np.diff(np.searchsorted(words.starts, offsets)))
+            whole = mix(words.packed)
+            neighbour = np.concatenate((np.zeros(1, np.uint64), whole[:-1]))
+            for index, keys in word_keys(words):
+                columns = [toxic[index].astype(np.int32), keys.view(np.int64), neighbour[index].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["toxic", "key", "neighbour"])
+                neighbour = whole
 
 
 class Model(NamedTuple):
@@ -229,7 +236,8 @@ def train(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> Mode
     surprise = F.col("in_toxic") * math.log((clean + toxic + 1) / (toxic + 1))
     odds = F.log((F.col("in_toxic") + 0.5) / (toxic + 1)) - F.log((F.col("in_clean") + 0.5) / (clean + 1))
     insults = (
-        sample.mapInArrow(_keys_of_texts, "toxic int, key long")
+        sample.mapInArrow(_keys_of_texts, "toxic int, key long, neighbour long")
+        .distinct()
         .groupBy("key")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
         .where((surprise >= LEAST_SURPRISE) & (odds >= LEAST_LOG_ODDS))
