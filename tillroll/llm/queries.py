@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.language_id import identify_languages
 from tillroll.llm.mixture import mix_sources
+from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.secrets import find_secrets
 from tillroll.llm.shards import shard_slots
 from tillroll.llm.token_counts import token_counts
@@ -69,3 +70,8 @@ def languages_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Chance that a document is toxic, learned from the labels."""
     return toxicity_scores(spark, read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def near_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 90 percent alike."""
+    return near_duplicates(spark, read_table(spark, sf_dir, "documents"), words=3, percent=90)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.session import work_folder
 
-WHITE_SPACE = np.zeros(256, dtype=bool)
-WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Which bytes belong to a word: all but ASCII white space, or only letters and digits.
+NOT_SPACE = np.ones(256, dtype=bool)
+NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[ord("A") : ord("Z") + 1] += 32
@@ -22,6 +23,9 @@ LETTER = np.zeros(256, dtype=bool)
 LETTER[ord("a") : ord("z") + 1] = True
 LETTER[0x80:] = True
 
+LETTER_OR_DIGIT = LETTER.copy()
+LETTER_OR_DIGIT[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1)]] = True
+
 # Text is worked on in slices of whole documents of about this many bytes, so
 # that a task's memory does not depend on how many rows a batch has.
 SLICE_BYTES = 2 << 20
@@ -42,6 +46,39 @@ def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables that are deleted, with their folder, when the block ends.
+
+    The folder is new and lies under the checkpoint directory. While the block
+    runs, shuffle files go as soon as the query that wrote them has ended.
+    """
+
+    CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.tables = spark, work_folder(spark, name), 0
+
+    def __enter__(self) -> Scratch:
+        self.before = self.spark.conf.get(self.CLEANUP, None)
+        self.spark.conf.set(self.CLEANUP, "true")
+        return self
+
+    def written(self, frame: DataFrame) -> DataFrame:
+        """Write ``frame`` to the folder and read it back, which cuts its lineage."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+    def __exit__(self, *_) -> None:
+        if self.before is None:
+            self.spark.conf.unset(self.CLEANUP)
+        else:
+            self.spark.conf.set(self.CLEANUP, self.before)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut an Arrow string column into runs of rows of about ``limit`` bytes.
 
@@ -96,9 +133,9 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each word (a run without white space) in a slice of texts."""
-    solid = ~WHITE_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word of a slice of texts."""
+    solid = in_word[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate(([False], solid[:-1]))
@@ -108,7 +145,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of each word of a slice, A-Z read as a-z.
 
     Returns the hashes in text order and, for the slice's rows, the offsets of
@@ -117,7 +154,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    starts, ends = word_spans(data, offsets)
+    starts, ends = word_spans(data, offsets, in_word)
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0
     with np.errstate(over="ignore"):

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import LETTER, fold_case, in_fold, mix, text_slices
+from tillroll.llm.shared import LETTER, fold_case, in_fold, mix, text_slices, word_spans
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
 
@@ -105,11 +105,7 @@ class Words(NamedTuple):
 
 def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     folded = fold_case(data)
-    solid = LETTER[folded]
-    edge = np.zeros(len(data) + 1, dtype=bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(solid & (~np.concatenate(([False], solid[:-1])) | edge[:-1]))
-    ends = np.flatnonzero(solid & (~np.concatenate((solid[1:], [False])) | edge[1:])) + 1
+    starts, ends = word_spans(folded, offsets, LETTER)
     lengths = ends - starts
     padded = np.concatenate((folded, np.zeros(WHOLE, np.uint8)))
     packed = np.zeros(len(starts), dtype=np.uint64)
