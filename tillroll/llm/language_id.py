@@ -34,6 +34,9 @@ RIDGE = 1e-3
 
 UNDETERMINED = "und"
 
+# Below this score every language's classifier clearly says no.
+LEAST_SCORE = 0.3
+
 PREDICTIONS = "doc_id long, held_out boolean, lang_pred string, score double"
 
 
@@ -106,14 +109,17 @@ def train(docs: DataFrame, folds: int = 5, held_out: int = 0) -> Model:
     driver.
     """
     labelled = docs.where(F.col("lang").isNotNull() & ~in_fold(F.col("doc_id"), folds, held_out))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    rows = labelled.select("doc_id", "lang", F.shiftrightunsigned(F.xxhash64("doc_id"), 11).alias("order"))
+    counts = rows.groupBy("lang").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "lang").limit(MOST_LANGUAGES)
+    first = Window.partitionBy("lang").orderBy("order", "doc_id")
     chosen = (
-        labelled.select("doc_id", "lang")
+        rows.join(F.broadcast(counts), "lang")
+        # About twice as many rows as needed are ranked, however common the language is.
+        .where(F.col("order") * F.col("rows") / 2.0**53 <= 2 * SAMPLE)
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= SAMPLE)
         .select("doc_id")
         .distinct()
-        .limit(SAMPLE * MOST_LANGUAGES)
     )
     sample = (
         labelled.join(F.broadcast(chosen), "doc_id")
@@ -137,24 +143,28 @@ def has_letter(data: np.ndarray, offsets: np.ndarray) -> list[bool]:
     ]
 
 
+def predict(model: Model, column: pa.Array) -> tuple[list[str], list[float]]:
+    """Language and score of every text of a column."""
+    names: list[str] = []
+    scores: list[float] = []
+    for _, data, offsets in slices(column):
+        letters = has_letter(data, offsets)
+        if not model.languages:
+            names += [UNDETERMINED] * len(letters)
+            scores += [0.0] * len(letters)
+            continue
+        found = presence(data, offsets).astype(np.float32)
+        values = (found @ model.weights) / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+        chance = np.clip((1 + values.max(axis=1).astype(float)) / 2, 0, 1)
+        names += [model.languages[i] if ok else UNDETERMINED for i, ok in zip(values.argmax(axis=1), letters)]
+        scores += [float(x) if ok else 0.0 for x, ok in zip(chance, letters)]
+    return names, scores
+
+
 def _predictor(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
         for batch in batches:
-            names: list[str] = []
-            scores: list[float] = []
-            for _, data, offsets in slices(batch.column(2)):
-                letters = has_letter(data, offsets)
-                if not model.languages:
-                    names += [UNDETERMINED] * len(letters)
-                    scores += [0.0] * len(letters)
-                    continue
-                found = presence(data, offsets).astype(np.float32)
-                values = (found @ model.weights) / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
-                best = values.argmax(axis=1)
-                chance = np.clip((1 + values.max(axis=1).astype(float)) / 2, 0, 1)
-                names += [model.languages[i] if ok else UNDETERMINED for i, ok in zip(best, letters)]
-                scores += [float(x) if ok else 0.0 for x, ok in zip(chance, letters)]
+            names, scores = predict(shared.value, batch.column(2))
             columns = [batch.column(0), batch.column(1), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "lang_pred", "score"])
 
@@ -176,3 +186,26 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folds: int = 5, hel
         F.col("doc_id").cast("long"), in_fold(F.col("doc_id"), folds, held_out).alias("held_out"), F.col("text").cast("string")
     )
     return rows.mapInArrow(_predictor(shared), PREDICTIONS)
+
+
+def in_known_language(spark: SparkSession, docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, lang) in one of the learned languages, with all columns.
+
+    Texts that are null, have no letter or score below ``least_score`` go.
+    Without any labelled row nothing can be learned, and only texts without a
+    letter go.
+    """
+    model = train(docs)
+    shared, text = spark.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(text)
+            if shared.value.languages:
+                names, scores = predict(shared.value, column)
+                kept = [name != UNDETERMINED and score >= least_score for name, score in zip(names, scores)]
+            else:
+                kept = [ok for _, data, offsets in slices(column) for ok in has_letter(data, offsets)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

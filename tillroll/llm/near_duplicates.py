@@ -335,3 +335,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
         return written(
             spark, result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "near-duplicate-groups"
         )
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of near-duplicates of ``docs``, with all columns.
+
+    The smallest doc_id stays, once if it is repeated. Rows without a doc_id stay.
+    """
+    groups = near_duplicates(spark, docs, words, percent)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copied_id")).distinct()
+    kept = docs.where(F.col("doc_id").isNotNull()).join(copies, F.col("doc_id") == F.col("copied_id"), "left_anti")
+    return kept.dropDuplicates(["doc_id"]).union(docs.where(F.col("doc_id").isNull()))

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import benchmark_matches
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.language_id import identify_languages
 from tillroll.llm.mixture import mix_sources
@@ -75,3 +76,8 @@ def toxicity_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 90 percent alike."""
     return near_duplicates(spark, read_table(spark, sf_dir, "documents"), words=3, percent=90)
+
+
+def benchmark_matches_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items that appear in documents."""
+    return benchmark_matches(spark, read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
