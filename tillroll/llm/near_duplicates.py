@@ -280,7 +280,8 @@ def verified_links(docs: DataFrame, candidates: DataFrame, likeness: Likeness) -
     """Links within the clusters of ``candidates`` (doc_id, cluster, n_shingles).
 
     A cluster too large for a task is cut into blocks, and every pair of blocks
-    is compared in a task of its own.
+    is compared in a task of its own. The candidates grow with the corpus, so
+    their texts are always fetched by a merge join, never by broadcasting them.
     """
     sizes = candidates.groupBy("cluster").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles")).where("rows > 1")
     blocks = F.ceil(F.greatest(F.col("rows") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
@@ -292,7 +293,7 @@ def verified_links(docs: DataFrame, candidates: DataFrame, likeness: Likeness) -
     )
     return (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .join(placed, "doc_id")
+        .join(placed.hint("merge"), "doc_id")
         .select("cluster", "one", "two", "doc_id", (F.col("block") - F.col("one")).cast("int").alias("side"), "text")
         .groupBy("cluster", "one", "two")
         .applyInArrow(_verifier(likeness), "a long, b long")
@@ -344,5 +345,5 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5
     """
     groups = near_duplicates(spark, docs, words, percent)
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copied_id")).distinct()
-    kept = docs.where(F.col("doc_id").isNotNull()).join(copies, F.col("doc_id") == F.col("copied_id"), "left_anti")
+    kept = docs.where(F.col("doc_id").isNotNull()).join(copies.hint("merge"), F.col("doc_id") == F.col("copied_id"), "left_anti")
     return kept.dropDuplicates(["doc_id"]).union(docs.where(F.col("doc_id").isNull()))
