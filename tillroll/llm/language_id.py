@@ -115,7 +115,7 @@ def train(docs: DataFrame, folds: int = 5, held_out: int = 0) -> Model:
     chosen = (
         rows.join(F.broadcast(counts), "lang")
         # About twice as many rows as needed are ranked, however common the language is.
-        .where(F.col("order") * F.col("rows") / 2.0**53 <= 2 * SAMPLE)
+        .where(F.col("order") / 2.0**53 * F.col("rows") <= 2 * SAMPLE)
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= SAMPLE)
         .select("doc_id")
