@@ -22,12 +22,11 @@ import hashlib
 import math
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +43,9 @@ BLOCK_SHINGLES = 4 << 20
 
 SHORT_SKETCH_BITS = 4096
 
+# Join keys are shuffled in this many slices, one after the other.
+KEY_SLICES = 4
+
 
 class Likeness(NamedTuple):
     """When documents link: words in a shingle, and the least similarity in percent."""
@@ -94,10 +96,12 @@ def band(number: int, likeness: Likeness) -> Band:
     least = likeness.errors(2 * last) + 1
     if least == 1:
         return Band(first, 1, 0)
+    # The smallest sets sketched here come from the end of the band below.
+    smallest = max(1, first * likeness.percent // 100)
 
     def cost(spare: int) -> float:
         pieces = least + spare
-        return pieces / max(1e-9, chance_at_most(spare, pieces * math.exp(-first / pieces)))
+        return pieces / max(1e-9, chance_at_most(spare, pieces * math.exp(-smallest / pieces)))
 
     spare = min({least * percent // 100 for percent in range(0, 50, 2)} | {0, 1, 2}, key=cost)
     return Band(first, least + spare, spare)
@@ -211,12 +215,17 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidate_edges(scratch: Scratch, sketches: DataFrame) -> DataFrame:
     """Edges that connect all documents with an equal piece.
 
-    Ranges of (key, doc_id) spread a key that very many documents share over
-    several tasks.
+    Keys are sorted one slice of them after the other, which keeps the shuffle
+    files on disk at any time small. Ranges of (key, doc_id) spread a key that
+    very many documents share over several tasks.
     """
     rows = sketches.where("doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
-    sorted_rows = rows.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    edges = scratch.written(sorted_rows.mapInArrow(_neighbours, "a long, b long, key long, open boolean"))
+    slices = []
+    for number in range(KEY_SLICES):
+        own = rows.where(F.pmod("key", F.lit(KEY_SLICES)) == number)
+        in_order = own.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+        slices.append(scratch.written(in_order.mapInArrow(_neighbours, "a long, b long, key long, open boolean")))
+    edges = reduce(DataFrame.union, slices)
     # Two rows a task at most.
     open_ = edges.where("open")
     bridges = open_.select("key", "a").join(open_.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b")
