@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import strip_controls, strip_controls_checked
 
 # Java's floating-point literal grammar (Double.valueOf), digits ASCII only.
+# Possessive repeats keep long runs of digits from being tried again and again,
+# and \z, unlike $, does not match before a final line separator.
 JAVA_DOUBLE_PATTERN = (
     "^[+-]?(?:"
     "NaN"
     "|Infinity"
-    "|(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?"
-    "|0[xX](?:[0-9a-fA-F]+[.]?|[0-9a-fA-F]*[.][0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
-    ")$"
+    "|(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?+[fFdD]?"
+    "|0[xX](?:[0-9a-fA-F]++[.]?+|[0-9a-fA-F]*+[.][0-9a-fA-F]++)[pP][+-]?[0-9]++[fFdD]?"
+    ")\\z"
 )
 
 

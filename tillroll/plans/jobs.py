@@ -8,7 +8,7 @@ the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from tillroll.sources.reports import (
     read_count_report,
     write_report,
 )
-from tillroll.sources.text_lines import replicate_lines, scan_lines
+from tillroll.sources.text_lines import path_exists, refuse_overlap, replicate_lines, scan_lines, write_lines
 
 
 def count_report_job(
@@ -37,8 +37,10 @@ def count_report_job(
     """Count invoice lines per key and write the sorted ``key<TAB>count`` report.
 
     Short, header and blank-key records are dropped; everything else counts.
-    By default an earlier report at ``output_path`` is replaced.
+    By default an earlier report at ``output_path`` is replaced; an output that
+    overlaps an input is refused.
     """
+    refuse_overlap(output_path, input_path)
     counts = transactions_by_key(scan_lines(spark, input_path), key, quoted)
     write_report(counts, output_path, key, COUNT_COLUMN, mode=mode, num_partitions=num_partitions)
 
@@ -57,23 +59,24 @@ def price_report_job(
     The report holds ``key<TAB>Min: a, Max: b, Avg: c`` per key with a valid
     price, sorted by key.  ``rejects_path`` receives the raw text of every
     record (width and header tests passed) whose price does not parse, blank
-    keys included.  With the default mode nothing is written when
-    ``output_path`` already exists.
+    keys included.  With the default mode nothing is written when either
+    output already exists; outputs that overlap an input or each other are
+    refused.
 
-    Each line is read and parsed once into a narrow row (key, valid price,
-    and the raw line only where the price is malformed) that is persisted in
-    memory and on local disk for the two outputs; partitions lost with an
-    executor are recomputed from the input.
+    The report and the rejects are two scans of the input: an aggregate and a
+    filter, neither of which keeps lines in memory.
     """
-    narrow = keyed_lines(scan_lines(spark, input_path), key, quoted, with_malformed=True)
-    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = format_stats(stats_present(narrow.select(key, "price"), key), key)
-        write_report(stats, output_path, key, SUMMARY_COLUMN, mode=mode)
-        rejects = narrow.where(F.col("malformed_line").isNotNull())
-        rejects.select(F.col("malformed_line").alias("line")).write.mode(mode).text(rejects_path)
-    finally:
-        narrow.unpersist()
+    refuse_overlap(output_path, input_path)
+    refuse_overlap(rejects_path, input_path)
+    refuse_overlap(rejects_path, output_path)
+    for path in (output_path, rejects_path):
+        if mode in ("error", "errorifexists") and path_exists(spark, path):
+            raise AnalysisException(f"output already exists: {path}")
+    lines = scan_lines(spark, input_path)
+    stats = format_stats(stats_present(keyed_lines(lines, key, quoted), key), key)
+    write_report(stats, output_path, key, SUMMARY_COLUMN, mode=mode)
+    rejects = keyed_lines(lines, key, quoted, with_malformed=True).where(F.col("malformed_line").isNotNull())
+    write_lines(rejects, rejects_path, mode=mode, line_col="malformed_line")
 
 
 def country_reports_job(
@@ -91,6 +94,8 @@ def country_reports_job(
     checkpoint directory; the two reports are then written from that table,
     so the input lines are read only once.
     """
+    refuse_overlap(counts_path, input_path)
+    refuse_overlap(stats_path, input_path)
     lines = scan_lines(spark, input_path)
     combined = count_and_stats_present(keyed_lines(lines, "country", quoted), "country")
     staging = work_folder(spark, "country-summary")
@@ -145,6 +150,7 @@ def merge_count_report_job(
     """
     if not new_input_paths:
         return
+    refuse_overlap(report_path, new_input_paths)
     earlier = read_count_report(spark, report_path, key)
     new = transactions_by_key(scan_lines(spark, new_input_paths), key)
     merged = merge_counts(earlier.unionByName(new), key)

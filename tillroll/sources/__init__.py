@@ -25,7 +25,7 @@ from tillroll.sources.text_lines import (
     ingest_lines,
     is_same_or_inside,
     land_lines,
-    refuse_inside,
+    refuse_overlap,
     replicate_lines,
     scan_lines,
     write_lines,
@@ -50,7 +50,7 @@ __all__ = [
     "read_retail_records",
     "read_stats_report",
     "read_table",
-    "refuse_inside",
+    "refuse_overlap",
     "replicate_lines",
     "scan_lines",
     "table_path",

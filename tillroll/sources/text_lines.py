@@ -54,11 +54,29 @@ def is_same_or_inside(path: str, folder: str) -> bool:
     return p_path == f_path or p_path.startswith(f_path.rstrip("/") + "/")
 
 
-def refuse_inside(dest: str, sources: list[str] | str | None) -> None:
-    """Raise ``ValueError`` when ``dest`` is one of the sources or inside one."""
+def _qualified(path: str) -> str:
+    """``path`` with the scheme and host that the session's filesystem gives it."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return path
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
+def refuse_overlap(dest: str, sources: list[str] | str | None) -> None:
+    """Raise ``ValueError`` when ``dest`` is a source, lies inside one or contains one.
+
+    Replacing such a folder would delete the data being read.
+    """
     for source in [sources] if isinstance(sources, str) else (sources or []):
-        if is_same_or_inside(dest, source):
-            raise ValueError(f"destination {dest!r} is the source or inside it: {source!r}")
+        ours, theirs = _qualified(dest), _qualified(source)
+        if is_same_or_inside(ours, theirs) or is_same_or_inside(theirs, ours):
+            raise ValueError(f"destination {dest!r} is the source, inside it or around it: {source!r}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 # Mask of the row number within a partition in monotonically_increasing_id.
@@ -87,10 +105,10 @@ def land_lines(
 
     Every row becomes one line, unchanged: empty, header, U+FEFF-prefixed and
     repeated lines included.  Landing twice leaves one copy.  A destination
-    equal to or inside one of ``sources`` is refused before anything is
-    written.
+    that equals, contains or lies inside one of ``sources`` is refused before
+    anything is written.
     """
-    refuse_inside(dest, sources)
+    refuse_overlap(dest, sources)
     write_lines(lines, dest, mode="overwrite", line_col=line_col)
 
 
@@ -110,7 +128,7 @@ def replicate_lines(
 
     No two lines fuse and none is split, so every count over the result is
     exactly ``factor`` times the count over the input.  Replaces the earlier
-    contents of ``dest``; a destination inside a source is refused.
+    contents of ``dest``; a destination that overlaps a source is refused.
     """
-    refuse_inside(dest, sources)
+    refuse_overlap(dest, sources)
     write_lines(replicate(lines.select(line_col), factor), dest, mode="overwrite", line_col=line_col)
