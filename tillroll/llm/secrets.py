@@ -91,11 +91,12 @@ def match_spans(text: Column, regex: str, place: int) -> Column:
 
 def pattern_spans(text: Column, pattern: Pattern) -> Column:
     spans = match_spans(text, pattern.regex, KINDS.index(pattern.kind))
-    if pattern.group:
-        value = lambda span: F.regexp_extract(span["found"], pattern.regex, pattern.group)
-    else:
-        value = lambda span: span["found"]
-    lasting = F.filter(spans, lambda span: F.length(value(span)) >= pattern.shortest)
+
+    def lasts(span: Column) -> Column:
+        value = F.regexp_extract(span["found"], pattern.regex, pattern.group) if pattern.group else span["found"]
+        return F.length(value) >= pattern.shortest
+
+    lasting = F.filter(spans, lasts)
     return F.when(text.rlike(pattern.hint), lasting).otherwise(F.array().cast(SPAN))
 
 
