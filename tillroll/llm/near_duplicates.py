@@ -9,6 +9,9 @@ The join finds every such pair without comparing all of them:
 * Sizes fall into bands. Within a band, linked sets differ in at most ``errors``
   shingles, so of more than ``errors`` pieces of the sketches at least one is
   equal. Documents that share such a piece are candidates.
+* Small pieces make documents with a common passage candidates, and chains of
+  those can tie much of a corpus together. Where they do, documents that share a
+  piece only stay candidates when short sketches of the two allow a link.
 * Candidates are brought together once each and compared: first by short
   sketches, then exactly.
 
@@ -27,7 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -43,6 +46,9 @@ BLOCK_SHINGLES = 4 << 20
 
 SHORT_SKETCH_BITS = 4096
 
+# Sketches that travel with join keys have a bit for every shingle, up to this many.
+KEY_SKETCH_BITS = 2048
+
 # Join keys are shuffled in this many slices, one after the other.
 KEY_SLICES = 4
 
@@ -164,23 +170,36 @@ def piece_keys(shingles: np.ndarray, likeness: Likeness) -> np.ndarray:
     return np.concatenate(keys)
 
 
+SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, keys array<long>, short binary"
+SKETCH_COLUMNS = ["doc_id", "n_shingles", "set_key", "keys", "short"]
+
+
+def key_sketch(shingles: np.ndarray) -> bytes:
+    """The parity sketch of a set that travels with its join keys, lowest bit first."""
+    bits = min(KEY_SKETCH_BITS, max(64, 1 << (len(shingles) - 1).bit_length())) if len(shingles) else 64
+    flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(bool), bitorder="little").tobytes()
+
+
 def _sketcher(likeness: Likeness) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
-                sizes, digests, keys = [], [], []
+                sizes, digests, keys, shorts = [], [], [], []
                 for shingles in shingle_sets(data, offsets, likeness.words):
                     sizes.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                     keys.append(piece_keys(shingles, likeness))
+                    shorts.append(key_sketch(shingles))
                 ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
                 columns = [
                     batch.column(0).slice(row, len(sizes)),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64))),
+                    pa.array(shorts, pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "keys"])
+                yield pa.RecordBatch.from_arrays(columns, SKETCH_COLUMNS)
 
     return run
 
@@ -200,8 +219,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(new)
         heads = np.concatenate(([first if first is not None else 0], docs[starts]))[np.cumsum(new)]
         linked = heads != docs
-        pairs = np.unique(np.stack((heads[linked], docs[linked])), axis=1)
-        edges = [(pairs[0], pairs[1], np.zeros(pairs.shape[1], np.int64), np.zeros(pairs.shape[1], bool))]
+        edges = [(heads[linked], docs[linked], keys[linked], np.zeros(int(linked.sum()), bool))]
         if key is None:
             edges.append((docs[:1], docs[:1], keys[:1], np.ones(1, bool)))
         key, first = keys[-1], heads[-1]
@@ -212,24 +230,134 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*columns, pa.array([True])], ["a", "b", "key", "open"])
 
 
-def candidate_edges(scratch: Scratch, sketches: DataFrame) -> DataFrame:
-    """Edges that connect all documents with an equal piece.
+EDGE_SCHEMA = "a long, b long, key long, open boolean"
 
-    Keys are sorted one slice of them after the other, which keeps the shuffle
-    files on disk at any time small. Ranges of (key, doc_id) spread a key that
-    very many documents share over several tasks.
+
+def _connector(likeness: Likeness) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Like ``_neighbours``, but links documents of a key only where their sketches allow it.
+
+    The first and the last key of a task may continue in another one, and a key
+    of very many documents would not fit into memory. Their documents are all linked.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = head = None
+        group: list[tuple[int, int, bytes]] = []
+        link_all = True
+        for batch in batches:
+            edges = []
+            for now, *document in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                if now != key:
+                    edges += [(a, b, key, False) for a, b in possible_links(group, likeness)]
+                    if key is None:
+                        edges.append((document[0], document[0], now, True))
+                    link_all, key, head, group = key is None, now, document[0], []
+                if len(group) == BLOCK_ROWS:
+                    edges += [(head, other[0], key, False) for other in group]
+                    link_all, group = True, []
+                if link_all:
+                    edges.append((head, document[0], key, False))
+                else:
+                    group.append(tuple(document))
+            yield _edge_batch(edges)
+        if key is not None:
+            yield _edge_batch([(head, other[0], key, False) for other in group] + [(head, head, key, True)])
+
+    return run
+
+
+def _edge_batch(edges: list[tuple[int, int, int, bool]]) -> pa.RecordBatch:
+    types = {"a": pa.int64(), "b": pa.int64(), "key": pa.int64(), "open": pa.bool_()}
+    columns = [pa.array([edge[i] for edge in edges], kind) for i, kind in enumerate(types.values())]
+    return pa.RecordBatch.from_arrays(columns, list(types))
+
+
+def possible_links(group: list[tuple[int, int, bytes]], likeness: Likeness) -> list[tuple[int, int]]:
+    """Edges that connect all documents (doc_id, size, key sketch) whose sketches allow a link."""
+    if len(group) < 2:
+        return []
+    group = sorted(group, key=lambda document: document[1])
+    sketches = [int.from_bytes(sketch, "little") for _, _, sketch in group]
+    part = list(range(len(group)))
+    found = []
+    for one, (doc, size, sketch) in enumerate(group):
+        if len(found) == len(group) - 1:
+            break
+        bits = 8 * len(sketch)
+        for other in range(one + 1, len(group)):
+            if group[other][1] * likeness.percent > 100 * size:
+                break
+            if part[other] == part[one]:
+                continue
+            # The larger set's sketch can be longer; its halves are laid over each other.
+            folded, length = sketches[other], 8 * len(group[other][2])
+            while length > bits:
+                length //= 2
+                folded = (folded >> length) ^ (folded & ((1 << length) - 1))
+            if (folded ^ sketches[one]).bit_count() <= likeness.errors(size + group[other][1]):
+                found.append((doc, group[other][0]))
+                old = part[other]
+                part = [part[one] if label == old else label for label in part]
+    return found
+
+
+def edges_by_key(
+    scratch: Scratch, rows: Callable[[int], DataFrame], linker: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    """Edges (a, b, key) that ``linker`` finds between the documents of each key.
+
+    ``rows`` gives one slice of the keys. Slices are sorted one after the other,
+    which keeps the shuffle files on disk at any time small. Ranges of (key,
+    doc_id) spread a key that very many documents share over several tasks.
     """
-    rows = sketches.where("doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
     slices = []
     for number in range(KEY_SLICES):
-        own = rows.where(F.pmod("key", F.lit(KEY_SLICES)) == number)
-        in_order = own.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-        slices.append(scratch.written(in_order.mapInArrow(_neighbours, "a long, b long, key long, open boolean")))
+        in_order = rows(number).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+        slices.append(scratch.written(in_order.mapInArrow(linker, EDGE_SCHEMA)))
     edges = reduce(DataFrame.union, slices)
     # Two rows a task at most.
     open_ = edges.where("open")
-    bridges = open_.select("key", "a").join(open_.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b")
-    return edges.where("not open").select("a", "b").union(bridges.where("a != b"))
+    bridges = open_.select("key", "a").join(open_.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b", "key")
+    return edges.where("not open").select("a", "b", "key").union(bridges.where("a != b"))
+
+
+def in_slice(number: int) -> Column:
+    return F.pmod("key", F.lit(KEY_SLICES)) == number
+
+
+def candidate_edges(scratch: Scratch, sketches: DataFrame) -> DataFrame:
+    """Edges (a, b, key) that connect all documents with an equal piece."""
+    rows = sketches.where("doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
+    return edges_by_key(scratch, lambda number: rows.where(in_slice(number)), _neighbours)
+
+
+def cluster_blocks(candidates: DataFrame) -> DataFrame:
+    """Clusters of two and more documents, with the number of blocks to compare them in."""
+    sizes = candidates.groupBy("cluster").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles")).where("rows > 1")
+    blocks = F.ceil(F.greatest(F.col("rows") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    return sizes.select("cluster", blocks.alias("blocks"))
+
+
+def split_clusters(scratch: Scratch, candidates: DataFrame, edges: DataFrame, likeness: Likeness) -> DataFrame:
+    """``candidates`` with the clusters that are too large for a task taken apart.
+
+    Documents of such a cluster stay together where a chain of documents leads
+    from one to the other, each sharing a piece with the next and having a
+    sketch that allows a link. Every true link is such a chain.
+    """
+    large = scratch.written(cluster_blocks(candidates).where("blocks > 1").select("cluster"))
+    if large.isEmpty():
+        return candidates
+    members = scratch.written(candidates.join(large, "cluster", "left_semi").select("doc_id", "n_shingles", "short"))
+
+    def rows(number: int) -> DataFrame:
+        shared = edges.where(in_slice(number)).select("key", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        return shared.join(members.hint("merge"), "doc_id").select("key", "doc_id", "n_shingles", "short")
+
+    parts = connected_components(scratch, edges_by_key(scratch, rows, _connector(likeness)).select("a", "b"))
+    apart = members.join(parts.toDF("doc_id", "cluster"), "doc_id").select("doc_id", "cluster", "n_shingles")
+    whole = candidates.join(large, "cluster", "left_anti").select("doc_id", "cluster", "n_shingles")
+    return scratch.written(whole.union(apart))
 
 
 def short_sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -292,10 +420,8 @@ def verified_links(docs: DataFrame, candidates: DataFrame, likeness: Likeness) -
     is compared in a task of its own. The candidates grow with the corpus, so
     their texts are always fetched by a merge join, never by broadcasting them.
     """
-    sizes = candidates.groupBy("cluster").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles")).where("rows > 1")
-    blocks = F.ceil(F.greatest(F.col("rows") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     placed = (
-        candidates.join(sizes.select("cluster", blocks.alias("blocks")), "cluster")
+        candidates.join(cluster_blocks(candidates), "cluster")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc_id", "cluster", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
@@ -325,18 +451,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     likeness = Likeness(words, percent)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with Scratch(spark, "near-duplicates") as scratch:
-        sketches = scratch.written(
-            texts.mapInArrow(_sketcher(likeness), "doc_id long, n_shingles long, set_key binary, keys array<long>")
-        )
-        clusters = scratch.written(connected_components(scratch, candidate_edges(scratch, sketches)))
+        sketches = scratch.written(texts.mapInArrow(_sketcher(likeness), SKETCH_SCHEMA))
+        sharing = candidate_edges(scratch, sketches)
+        clusters = scratch.written(connected_components(scratch, sharing.select("a", "b")))
         # Equal sets need no comparison: the smallest doc_id stands for all.
         sets = scratch.written(
             sketches.where("n_shingles > 0 and doc_id is not null")
             .groupBy("set_key")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("short").alias("short"))
         )
-        candidates = sets.join(clusters.toDF("doc_id", "cluster"), "doc_id").select("doc_id", "cluster", "n_shingles")
-        edges = verified_links(texts, scratch.written(candidates), likeness)
+        candidates = sets.join(clusters.toDF("doc_id", "cluster"), "doc_id").select("doc_id", "cluster", "n_shingles", "short")
+        candidates = split_clusters(scratch, scratch.written(candidates), sharing, likeness)
+        edges = verified_links(texts, candidates, likeness)
         components = scratch.written(connected_components(scratch, edges))
         classes = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "set_key", F.coalesce("component", "doc_id").alias("component")
