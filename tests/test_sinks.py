@@ -190,3 +190,14 @@ def test_task_holding_only_marked_lines(spark, tmp_path, lines_df):
     dest = str(tmp_path / "tenfold")
     replicate_lines(lines_df(marked).repartition(5), dest, 10)
     assert multiset(scan_lines(spark, dest)) == Counter({m: 10 for m in marked})
+
+
+def test_marked_keys_survive_reports_and_merges(spark, tmp_path, lines_df):
+    # Made-up keys: with and without a leading U+FEFF they are different countries.
+    lines = lines_df([f"1,A,mug,1,2020-01-01,2.50,7,{country}" for country in ("﻿Kestria", "﻿Kestria", "Kestria")])
+    source, report = str(tmp_path / "lines"), str(tmp_path / "report")
+    land_lines(lines, source)
+    count_report_job(spark, source, report, num_partitions=4)
+    assert sorted(map(tuple, read_count_report(spark, report).collect())) == [("Kestria", 1), ("﻿Kestria", 2)]
+    merge_count_report_job(spark, report, [source])
+    assert sorted(map(tuple, read_count_report(spark, report).collect())) == [("Kestria", 2), ("﻿Kestria", 4)]

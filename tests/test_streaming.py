@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 from export_samples import CLEAN, DIRTY
 from tillroll.plans.summaries import price_stats_by_country, transactions_by_country
-from tillroll.sources.reports import read_count_report
+from tillroll.sources.reports import current_report, read_count_report
 from tillroll.sources.tables import FEED_SCHEMA
 from tillroll.sources.text_lines import scan_lines
 from tillroll.streaming import feed as stream
@@ -68,10 +69,32 @@ def test_streamed_report_equals_batch(spark, tmp_path):
     )
     got = sorted(tuple(r) for r in read_count_report(spark, report).collect())
     assert got == sorted(tuple(r) for r in transactions_by_country(batch_lines(spark)).collect())
-    lines = [x for p in sorted((tmp_path / "report").glob("part-*")) for x in p.read_text().splitlines()]
+    lines = [x for p in sorted(Path(current_report(spark, report)).glob("part-*")) for x in p.read_text().splitlines()]
     assert lines == sorted(lines, key=lambda s: s.rsplit("\t", 1)[0].encode())
 
 
+def test_streamed_report_is_complete_at_any_time(spark, tmp_path):
+    incoming, report = str(tmp_path / "incoming"), str(tmp_path / "report")
+    for i in range(14):
+        spark.createDataFrame(feed_rows(CLEAN, i * len(CLEAN)), FEED_SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+    once = {r.country: r.transaction_count for r in transactions_by_country(spark.createDataFrame(feed_rows(CLEAN), FEED_SCHEMA)).collect()}
+    feed = stream.read_feed(spark, incoming, max_files_per_trigger=1)
+    query = stream.start_count_report(stream.feed_country_counts(feed), report, str(tmp_path / "checkpoint"), trigger=NOW)
+    seen = [0]
+    while query.isActive:
+        version = Path(current_report(spark, report))
+        if str(version) != report:
+            lines = [line for part in sorted(version.glob("part-*")) for line in part.read_text().splitlines()]
+            times = int(lines[0].split("\t")[1]) // once[min(once)]
+            assert lines == [f"{key}\t{times * once[key]}" for key in sorted(once)]
+            assert times >= seen[-1]
+            seen.append(times)
+    query.awaitTermination()
+    assert {r.country: r.transaction_count for r in read_count_report(spark, report).collect()} == {k: 14 * n for k, n in once.items()}
+    assert len(set(seen)) > 2
+    assert len(list(Path(report).iterdir())) == stream.KEPT_VERSIONS
+
+
 def test_streamed_stats_equal_batch(spark, tmp_path):
     table = str(tmp_path / "table")
     run_with_restarts(
@@ -103,6 +126,15 @@ def test_streamed_lines_land_once(spark, tmp_path):
     assert Counter(r.line for r in scan_lines(spark, dest).collect()) == Counter(all_lines())
 
 
+def test_streamed_lines_keep_a_leading_mark(spark, tmp_path):
+    incoming, dest, checkpoint = (str(tmp_path / name) for name in ("incoming", "landed", "checkpoint"))
+    lines = ["\ufeffone", "\ufeff\ufefftwo", "three"]
+    for i, line in enumerate(lines):
+        spark.createDataFrame(feed_rows([line], i), FEED_SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+        stream.start_land_lines(stream.read_feed(spark, incoming), dest, checkpoint, NOW).awaitTermination()
+    assert sorted(r.line for r in scan_lines(spark, dest).collect()) == sorted(lines)
+
+
 def test_stop_at_any_moment_then_restart(spark, tmp_path):
     import time
 

@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 REPORT_SEPARATOR = "\t"
 
 
-def two_decimals(value: Column) -> Column:
-    """A double printed with two decimals; null stays null."""
-    return F.when(value.isNotNull(), F.format_string("%.2f", value))
-
-
 def price_summary(min_price: Column, max_price: Column, avg_price: Column) -> Column:
     """The ``Min: a, Max: b, Avg: c`` text of one group's price statistics."""
     return F.format_string("Min: %.2f, Max: %.2f, Avg: %.2f", min_price, max_price, avg_price)

@@ -31,14 +31,6 @@ JAVA_DOUBLE_PATTERN = (
 )
 
 
-def parses_as_java_double(text: Column) -> Column:
-    """True when the (already stripped) text is a Java double literal.
-
-    Null input gives null, so callers decide how to treat a missing field.
-    """
-    return text.rlike(JAVA_DOUBLE_PATTERN)
-
-
 def java_double(text: Column) -> Column:
     """The double value of already stripped text, or null if it does not parse.
 

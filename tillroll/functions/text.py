@@ -38,9 +38,3 @@ def strip_controls_checked(col: Column | str) -> Column:
     edge = F.lit(" ")
     padded = (F.substring(c, 1, 1) <= edge) | (F.substring(c, -1, 1) <= edge)
     return F.when(padded, F.btrim(c, F.lit(CONTROL_AND_SPACE))).otherwise(c)
-
-
-def blank_to_null(col: Column | str) -> Column:
-    """Map the empty string to null, leaving other values as they are."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c != F.lit(""), c)

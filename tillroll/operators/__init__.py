@@ -3,7 +3,6 @@
 from tillroll.operators.aggregates import (
     COUNT_COLUMN,
     STAT_COLUMNS,
-    count_and_stats_by_key,
     count_by_key,
     merge_counts,
     stats_by_key,
@@ -39,7 +38,6 @@ __all__ = [
     "cast_price",
     "classify_lines",
     "clean_key",
-    "count_and_stats_by_key",
     "count_by_key",
     "drop_header_rows",
     "drop_short_records",

@@ -62,10 +62,3 @@ def stats_by_key(df: DataFrame, key: str, value: str = "price") -> DataFrame:
     are wanted.
     """
     return df.groupBy(key).agg(*price_stat_columns(F.col(value)))
-
-
-def count_and_stats_by_key(
-    df: DataFrame, key: str, value: str = "price", name: str = COUNT_COLUMN
-) -> DataFrame:
-    """Row count and statistics of the non-null ``value`` per key, in one pass."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name), *price_stat_columns(F.col(value)))

@@ -19,8 +19,6 @@ from tillroll.plans import summaries
 from tillroll.plans.jobs import (
     count_report_job,
     price_report_job,
-    scaled_count_job,
-    scaled_price_report_job,
 )
 from tillroll.session import work_folder
 from tillroll.sources.reports import read_count_report, read_report, read_stats_report
@@ -197,12 +195,17 @@ def land_retail_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_lines(spark, _landed_lines(spark, tables_dir))
 
 
-def replicate_retail_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every export line ten times to its own folder and read it back."""
+def _tenfold_lines(spark: SparkSession, tables_dir: str) -> str:
+    """Land every line of ``retail_lines`` ten times and return the folder."""
     dest = work_folder(spark, "tenfold-lines")
     lines = read_retail_lines(spark, tables_dir)
     replicate_lines(lines, dest, 10, sources=[table_path(tables_dir, RETAIL_LINES)])
-    return scan_lines(spark, dest)
+    return dest
+
+
+def replicate_retail_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every export line ten times to its own folder and read it back."""
+    return scan_lines(spark, _tenfold_lines(spark, tables_dir))
 
 
 def transactions_by_country_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,8 +241,7 @@ def scaled_transactions_by_country_report_query(
 ) -> DataFrame:
     """Count the tenfold copy of the landed lines and read the report back."""
     report = work_folder(spark, "scaled-count-report")
-    scaled = work_folder(spark, "tenfold-lines")
-    scaled_count_job(spark, _landed_lines(spark, tables_dir), scaled, report)
+    count_report_job(spark, _tenfold_lines(spark, tables_dir), report)
     return read_count_report(spark, report)
 
 
@@ -248,8 +250,7 @@ def scaled_transactions_by_country_four_files_query(
 ) -> DataFrame:
     """The tenfold count written as at most four sorted files, read back."""
     report = work_folder(spark, "scaled-count-report")
-    scaled = work_folder(spark, "tenfold-lines")
-    scaled_count_job(spark, _landed_lines(spark, tables_dir), scaled, report, num_partitions=4)
+    count_report_job(spark, _tenfold_lines(spark, tables_dir), report, num_partitions=4)
     return read_count_report(spark, report)
 
 
@@ -258,7 +259,5 @@ def scaled_price_stats_by_country_report_query(
 ) -> DataFrame:
     """The formatted price report over the tenfold copy, read back."""
     report = work_folder(spark, "scaled-price-report")
-    scaled = work_folder(spark, "tenfold-lines")
-    landed = _landed_lines(spark, tables_dir)
-    scaled_price_report_job(spark, landed, scaled, report, report + "-rejects")
+    price_report_job(spark, _tenfold_lines(spark, tables_dir), report, report + "-rejects")
     return read_report(spark, report, "country", "summary")

@@ -34,7 +34,7 @@ BYTE_ORDER_MARK = "\ufeff"
 def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A file or folder of text files as one ``line`` row per line."""
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema(LINE_SCHEMA).text(paths)
+    return spark.read.schema(LINE_SCHEMA).text(paths).select("line")
 
 
 def _normalized(path: str) -> tuple[str, str, str]:

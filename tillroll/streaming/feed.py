@@ -11,12 +11,14 @@ Two kinds of sink are used:
 * Per-key results (counts, price statistics, the count report) come from a
   streaming aggregate whose state (one row per key) lives in the checkpoint.
   After each micro-batch the complete result replaces the previous one, so
-  re-running a micro-batch after a failure writes the same table again.
+  re-running a micro-batch after a failure writes the same table again.  The
+  count report is replaced by adding a new version, so it can be read at any time.
   Late lines count like any other: there is no watermark, because a line may
   arrive weeks after its invoice and must still be counted.
-* Row-level outputs (rejects, quarantine, landed lines) are appended through
-  the file sink, whose commit log makes each micro-batch visible exactly once
-  to readers that read the folder with Spark.
+* Row-level outputs (rejects, quarantine) are appended through the file sink,
+  whose commit log makes each micro-batch visible exactly once to readers that
+  read the folder with Spark.  Landed lines go to one folder per micro-batch,
+  which a repeated micro-batch replaces.
 
 After a stop, starting the same query with the same checkpoint folder
 continues where it left off, without losing or repeating rows.
@@ -34,8 +36,9 @@ from tillroll.plans.summaries import (
     price_stats_by_country,
     transactions_by_country,
 )
-from tillroll.sources.reports import write_report
+from tillroll.sources.reports import write_report_version
 from tillroll.sources.tables import FEED_SCHEMA
+from tillroll.sources.text_lines import write_lines
 
 FEED_COLUMNS = ("feed_offset", "arrived_at", "line")
 
@@ -73,10 +76,8 @@ def feed_rejected_lines(feed: DataFrame) -> DataFrame:
     return rejected_lines(feed.select(*FEED_COLUMNS))
 
 
-# Partitions of a stream's aggregate state.  The state holds one row per key,
-# and every micro-batch runs one task per state partition, so a handful is
-# plenty even when the input is huge (the input side is partitioned by files).
-STATE_PARTITIONS = 8
+# Versions of a streamed report that stay for readers that are still at them.
+KEPT_VERSIONS = 10
 
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, mode: str):
@@ -87,8 +88,9 @@ def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, mode: str)
 def _start_stateful(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
     """Start a query whose state gets ``state_partitions`` partitions on its first run.
 
-    The number is read when the query starts for the first time and kept in
-    its checkpoint afterwards; the session setting is restored at once.
+    Without a number the session's shuffle partitions hold.  The number is read
+    when the query starts for the first time and kept in its checkpoint
+    afterwards; the session setting is restored at once.
     """
     if state_partitions is None:
         return writer.start()
@@ -106,7 +108,7 @@ def start_result_table(
     table_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    state_partitions: int | None = STATE_PARTITIONS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Replace the Parquet table at ``table_path`` with the full result after each micro-batch."""
 
@@ -123,14 +125,24 @@ def start_count_report(
     checkpoint: str,
     key: str = "country",
     trigger: dict | None = None,
-    state_partitions: int | None = STATE_PARTITIONS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Rewrite the sorted ``key<TAB>count`` report after each micro-batch."""
+    """Renew the sorted ``key<TAB>count`` report after each micro-batch.
 
-    def replace_report(batch: DataFrame, epoch_id: int) -> None:
-        write_report(batch, report_path, key, COUNT_COLUMN, mode="overwrite")
+    Every micro-batch adds a version to ``report_path``, and ``read_count_report``
+    reads the newest complete one.  Of the versions that this run has written,
+    the last ten stay.
+    """
+    written: list[str] = []
+
+    def add_version(batch: DataFrame, epoch_id: int) -> None:
+        written.append(write_report_version(batch, report_path, key, COUNT_COLUMN))
+        if len(written) > KEPT_VERSIONS:
+            spark = batch.sparkSession
+            oldest = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            oldest.getFileSystem(spark._jsc.hadoopConfiguration()).delete(oldest, True)
 
-    writer = _writer(counts, checkpoint, trigger, "complete").foreachBatch(replace_report)
+    writer = _writer(counts, checkpoint, trigger, "complete").foreachBatch(add_version)
     return _start_stateful(writer, counts.sparkSession, state_partitions)
 
 
@@ -148,10 +160,14 @@ def start_append(
 def start_land_lines(
     feed: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append every feed line, unchanged, to the text dataset at ``path``.
+    """Add every feed line, unchanged, to the text dataset at ``path``.
 
-    The file sink commits each micro-batch exactly once.  Unlike the batch
-    line writers it cannot protect a line starting with U+FEFF that opens one
-    of its files (such a line reads back without the mark).
+    Each micro-batch has a folder of its own and replaces it when it is repeated
+    after a failure, so every line lands once.  ``path`` belongs to one
+    checkpoint; ``scan_lines`` reads it.
     """
-    return start_append(feed.select("line"), path, checkpoint, "text", trigger)
+
+    def land(batch: DataFrame, epoch_id: int) -> None:
+        write_lines(batch, f"{path}/batch={epoch_id}")
+
+    return _writer(feed.select("line"), checkpoint, trigger, "append").foreachBatch(land).start()
