@@ -37,12 +37,21 @@ UNDETERMINED = "und"
 # Below this score every language's classifier clearly says no.
 LEAST_SCORE = 0.3
 
+# A text may have MARGIN times the share of strange n-grams that all but one in a
+# hundred unseen texts of its language stay under, and at least LEAST_STRANGE. A
+# short text may have more, as a single name weighs much in it.
+PARTS = 5
+MARGIN = 3.0
+LEAST_STRANGE = 0.1
+
 PREDICTIONS = "doc_id long, held_out boolean, lang_pred string, score double"
 
 
 class Model(NamedTuple):
     languages: list[str]
     weights: np.ndarray  # n-grams x languages
+    known: np.ndarray  # languages x n-grams: which occur in the texts of each
+    most_strange: np.ndarray  # per language, the share of unknown n-grams that its texts may have
 
 
 def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -72,11 +81,40 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
+def strange_share(found: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The language that knows most n-grams of each text, and the share that is strange.
+
+    An n-gram is strange when neither this language nor the next best has it, so
+    a text in two known languages has few of them.
+    """
+    order = np.argsort(-(found.astype(np.float32) @ known.T.astype(np.float32)), axis=1, kind="stable")
+    familiar = known[order[:, 0]] | known[order[:, min(1, len(known) - 1)]]
+    return order[:, 0], 1 - (found & familiar).sum(axis=1) / np.maximum(found.sum(axis=1), 1)
+
+
+def learn_known(vectors: np.ndarray, labels: np.ndarray, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of each language, and how many others its texts may have.
+
+    The limit comes from texts that are left out in turn. Neighbours are left out
+    together, as copies of a text stand side by side.
+    """
+    own = [labels == language for language in languages]
+    texts = np.stack([vectors[rows].sum(axis=0, dtype=np.int32) for rows in own])
+    strange = np.ones(len(labels))
+    for part in np.array_split(np.arange(len(labels)), PARTS):
+        inside = np.stack([vectors[part][rows[part]].sum(axis=0, dtype=np.int32) for rows in own])
+        for start in range(0, len(part), ROWS_AT_ONCE):
+            some = part[start : start + ROWS_AT_ONCE]
+            strange[some] = strange_share(vectors[some], (texts > inside).astype(np.uint8))[1]
+    limits = [max(LEAST_STRANGE, MARGIN * np.quantile(strange[rows], 0.99)) for rows in own]
+    return (texts > 0).astype(np.uint8), np.array(limits)
+
+
 def fit(vectors: np.ndarray, labels: list[str]) -> Model:
     """Kernel ridge regression, one language against the rest, on landmark texts."""
     languages = sorted(set(labels))
     if not languages:
-        return Model([], np.zeros((FEATURES, 0), dtype=np.float32))
+        return Model([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, FEATURES), np.uint8), np.zeros(0))
     scaled = vectors.astype(np.float32)
     scaled /= np.sqrt(np.maximum(scaled.sum(axis=1, keepdims=True), 1))
     landmarks = scaled[::LANDMARK_STEP]
@@ -84,7 +122,7 @@ def fit(vectors: np.ndarray, labels: list[str]) -> Model:
     targets = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
     system = across.T @ across + RIDGE * len(labels) * (among + 1e-6 * np.eye(len(among)))
     coefficients = np.linalg.lstsq(system, across.T @ targets, rcond=None)[0]
-    return Model(languages, (landmarks.T @ coefficients).astype(np.float32))
+    return Model(languages, (landmarks.T @ coefficients).astype(np.float32), *learn_known(vectors, np.array(labels), languages))
 
 
 def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -161,6 +199,16 @@ def predict(model: Model, column: pa.Array) -> tuple[list[str], list[float]]:
     return names, scores
 
 
+def familiar(model: Model, column: pa.Array) -> list[bool]:
+    """Whether each text has no more strange n-grams than texts of the learned languages."""
+    kept: list[bool] = []
+    for _, data, offsets in slices(column):
+        found = presence(data, offsets)
+        nearest, strange = strange_share(found, model.known)
+        kept += (strange <= model.most_strange[nearest] + 1 / np.sqrt(np.maximum(found.sum(axis=1), 1))).tolist()
+    return kept
+
+
 def _predictor(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,7 +239,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folds: int = 5, hel
 def in_known_language(spark: SparkSession, docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, lang) in one of the learned languages, with all columns.
 
-    Texts that are null, have no letter or score below ``least_score`` go.
+    Texts that are null, have no letter or score below ``least_score`` go, and
+    so do texts with far more n-grams that no learned language has than unseen
+    texts of these languages show.
     Without any labelled row nothing can be learned, and only texts without a
     letter go.
     """
@@ -203,7 +253,8 @@ def in_known_language(spark: SparkSession, docs: DataFrame, least_score: float =
             column = batch.column(text)
             if shared.value.languages:
                 names, scores = predict(shared.value, column)
-                kept = [name != UNDETERMINED and score >= least_score for name, score in zip(names, scores)]
+                known = familiar(shared.value, column)
+                kept = [name != UNDETERMINED and score >= least_score and ok for name, score, ok in zip(names, scores, known)]
             else:
                 kept = [ok for _, data, offsets in slices(column) for ok in has_letter(data, offsets)]
             yield batch.filter(pa.array(kept, pa.bool_()))
