@@ -201,15 +201,15 @@ class Model(NamedTuple):
     slopes: np.ndarray
 
 
-def fit_scores(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """Logistic regression by Newton's method, lightly regularised."""
+def fit_scores(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
+    """Logistic regression by Newton's method, lightly regularised; a row stands for ``counts`` documents."""
     design = np.column_stack([np.ones(len(features)), features])
     weights = np.zeros(design.shape[1])
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
         pull = np.diag([1e-3] + [1e-2] * features.shape[1])
-        slope = design.T @ (chance - labels) + pull @ weights
-        curve = (design * (chance * (1 - chance))[:, None]).T @ design + pull
+        slope = design.T @ (counts * (chance - labels)) + pull @ weights
+        curve = (design * (counts * chance * (1 - chance))[:, None]).T @ design + pull
         weights -= np.linalg.solve(curve, slope)
     return float(weights[0]), weights[1:]
 
@@ -218,11 +218,13 @@ def train(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> Mode
     """Learn insults and the score's scale from labelled documents outside the held-out fold.
 
     At most SAMPLE documents of either label are read, in the order of a hash
-    of doc_id. The driver gets at most MOST_INSULTS hashes and two numbers for
-    each sampled document.
+    of doc_id. Each stands for as many as were left out beside it, so that a
+    score means the same however large the table is. The driver gets at most
+    MOST_INSULTS hashes and two numbers for each sampled document.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~in_fold(F.col("doc_id"), folds, held_out))
     known = known.select("doc_id", F.col("toxic").cast("int"))
+    labelled = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for kind in (0, 1)]
     # Two times SAMPLE rows of two numbers are broadcast.
     chosen = F.broadcast(chosen[0].union(chosen[1]).dropDuplicates(["doc_id"]))
@@ -253,7 +255,8 @@ def train(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> Mode
     rows = sample.mapInArrow(features, "toxic int, strongest double, total double").collect()
     sample.unpersist()
     rows = np.array(sorted(map(tuple, rows)), dtype=float).reshape(-1, 3)
-    return Model(insults, *fit_scores(rows[:, 1:], rows[:, 0]))
+    stands_for = np.array([max(1.0, labelled.get(kind, 0) / SAMPLE) for kind in (0, 1)])
+    return Model(insults, *fit_scores(rows[:, 1:], rows[:, 0], stands_for[rows[:, 0].astype(int)]))
 
 
 def _scorer(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
