@@ -55,14 +55,23 @@ CLASSES = (
 
 # Random-looking strings that are no secrets: content digests, unique ids,
 # placeholders of documentation, alphabets and counters.
-ALLOWED = (
+IDENTIFIERS = (
     r"^sha(1|256|384|512)[-_=]",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+)
+ALLOWED = (
+    *IDENTIFIERS,
     r"(?i)example|placeholder|changeme|your[-_]?(key|token|secret)",
     r"(?i)abcdefghij|0123456789|1234567890|qwertyuiop",
-    r"/.*/.*/",
 )
 
+# Names in paths consist of words and numbers of about three characters or more, with
+# a few shorter ones. Random characters change between cases and digits more often.
+PATH = r"/.*/.*/"
+NAME_WORD = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+NAME_WORD_LENGTH = 3
+NAME_SLACK = 5
+
 SPAN = "array<struct<start:int,place:int,end:int,found:string>>"
 
 
@@ -137,12 +146,25 @@ def highest_entropy(value: Column) -> Column:
     return F.aggregate(moves, start, step, lambda state: state["best"])
 
 
+def is_path(value: Column) -> Column:
+    """Whether a string has at least three slashes and only names or identifiers between them.
+
+    Slashes alone do not make a path, as base64 has them too.
+    """
+
+    def is_name(part: Column) -> Column:
+        words = F.regexp_count(part, F.lit(NAME_WORD))
+        return (words * NAME_WORD_LENGTH <= F.length(part) + NAME_SLACK) | part.rlike("|".join(IDENTIFIERS))
+
+    return value.rlike(PATH) & F.forall(F.split(value, "/"), is_name)
+
+
 def looks_random(value: Column) -> Column:
     """Whether a string mixes letters and digits, is not allowed and has a window of high entropy."""
     enough = F.lit(CLASSES[-1][1])
     for regex, bits in reversed(CLASSES[:-1]):
         enough = F.when(value.rlike(regex), F.lit(bits)).otherwise(enough)
-    allowed = F.lit(False)
+    allowed = is_path(value)
     for regex in ALLOWED:
         allowed = allowed | value.rlike(regex)
     return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~allowed & (highest_entropy(value) >= enough)
