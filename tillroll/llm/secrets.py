@@ -50,6 +50,7 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
 CLASSES = (
     (r"^[0-9a-fA-F]+$", 3.1),
     (r"^[0-9A-Z]+$", 3.6),
+    (r"^[0-9a-z]+$", 3.6),
     (r"^.*$", 3.9),
 )
 
