@@ -102,7 +102,7 @@ def band(number: int, likeness: Likeness) -> Band:
     least = likeness.errors(2 * last) + 1
     if least == 1:
         return Band(first, 1, 0)
-    # The smallest sets sketched here come from the end of the band below.
+    # The smallest sets sketched here come from a band below.
     smallest = max(1, first * likeness.percent // 100)
 
     def cost(spare: int) -> float:
@@ -160,13 +160,14 @@ def sketch_pieces(shingles: np.ndarray, number: int, likeness: Likeness) -> list
 
 
 def piece_keys(shingles: np.ndarray, likeness: Likeness) -> np.ndarray:
-    """All join keys of a set: those of its band and, near its end, of the next one."""
+    """All join keys of a set: those of its band and of every higher one that a linked set can be in."""
     if not len(shingles):
         return np.zeros(0, dtype=np.uint64)
     number = bisect_right(band_starts(), len(shingles)) - 1
     keys = sketch_pieces(shingles, number, likeness)
-    if 100 * len(shingles) >= likeness.percent * band_starts()[number + 1]:
-        keys += sketch_pieces(shingles, number + 1, likeness)
+    while 100 * len(shingles) >= likeness.percent * band_starts()[number + 1]:
+        number += 1
+        keys += sketch_pieces(shingles, number, likeness)
     return np.concatenate(keys)
 
 
