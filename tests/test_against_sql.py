@@ -46,6 +46,13 @@ PAIRS = [
     (retail.price_stats_by_customer_query, "price_stats_by_customer"),
     (retail.cancellations_by_country_query, "cancellations_by_country"),
     (retail.shifted_lines_by_country_query, "shifted_lines_by_country"),
+    (retail.typed_sales_lines_query, "sale_lines"),
+    (retail.sales_by_country_and_month_query, "sales_by_country_and_month"),
+    (retail.customer_retention_by_cohort_query, "customer_retention_by_cohort"),
+    (retail.customer_rfm_scores_query, "customer_rfm_scores"),
+    (retail.products_bought_together_query, "products_bought_together"),
+    (retail.unusual_unit_prices_query, "unusual_unit_prices"),
+    (retail.cancellations_traced_to_sales_query, "cancellations_traced_to_sales"),
 ]
 
 

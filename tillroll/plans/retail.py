@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.fields import FIELD_NAMES
 from tillroll.operators.records import parse_records, valid_records
+from tillroll.operators.sales import SALE_COLUMNS, sale_lines
 from tillroll.operators.validation import reason_counts, rejected_lines
-from tillroll.plans import summaries
+from tillroll.plans import sales, summaries
 from tillroll.plans.jobs import (
     count_report_job,
     price_report_job,
@@ -160,6 +161,50 @@ def shifted_lines_by_country_query(spark: SparkSession, tables_dir: str) -> Data
     return summaries.shifted_lines_by_country(read_retail_lines(spark, tables_dir))
 
 
+# Typed sale lines and their analyses
+
+
+def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sale_lines(read_retail_lines(spark, tables_dir))
+
+
+def typed_sales_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the sale lines by invoice month and the unusable ones apart; read the sales back."""
+    table = work_folder(spark, "sales")
+    sales.write_sales_table(read_retail_lines(spark, tables_dir), table, table + "-quarantine")
+    return sales.read_sales_table(spark, table).select("line_id", *SALE_COLUMNS)
+
+
+def sales_by_country_and_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money, invoices and customers per country and month, with totals over each and both."""
+    return sales.sales_by_country_and_month(_sales(spark, tables_dir))
+
+
+def customer_retention_by_cohort_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who still buy in later months."""
+    return sales.customer_retention_by_cohort(_sales(spark, tables_dir))
+
+
+def customer_rfm_scores_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores of every customer."""
+    return sales.customer_rfm_scores(spark, _sales(spark, tables_dir))
+
+
+def products_bought_together_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products on at least one in a thousand invoices, for cross-selling."""
+    return sales.products_bought_together(spark, _sales(spark, tables_dir))
+
+
+def unusual_unit_prices_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale lines priced far from their product's usual price."""
+    return sales.unusual_unit_prices(spark, _sales(spark, tables_dir))
+
+
+def cancellations_traced_to_sales_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sale that each cancelled line most likely reverses."""
+    return sales.cancellations_traced_to_sales(spark, _sales(spark, tables_dir))
+
+
 # Summaries over split records and over all sources
 
 
