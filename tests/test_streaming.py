@@ -7,9 +7,10 @@ from pathlib import Path
 
 from export_samples import CLEAN, DIRTY
 from tillroll.plans.summaries import price_stats_by_country, transactions_by_country
-from tillroll.sources.reports import current_report, read_count_report
+from tillroll.sources.reports import read_count_report
 from tillroll.sources.tables import FEED_SCHEMA
 from tillroll.sources.text_lines import scan_lines
+from tillroll.sources.versions import KEPT_VERSIONS, current_folder, read_result_table, versions_folder
 from tillroll.streaming import feed as stream
 
 
@@ -69,8 +70,12 @@ def test_streamed_report_equals_batch(spark, tmp_path):
     )
     got = sorted(tuple(r) for r in read_count_report(spark, report).collect())
     assert got == sorted(tuple(r) for r in transactions_by_country(batch_lines(spark)).collect())
-    lines = [x for p in sorted(Path(current_report(spark, report)).glob("part-*")) for x in p.read_text().splitlines()]
-    assert lines == sorted(lines, key=lambda s: s.rsplit("\t", 1)[0].encode())
+    for folder in (report, current_folder(spark, report)):
+        lines = [x for p in sorted(Path(folder).glob("part-*")) for x in p.read_text().splitlines()]
+        assert lines == sorted(lines, key=lambda s: s.rsplit("\t", 1)[0].encode())
+        assert lines == [f"{key}\t{count}" for key, count in sorted(got, key=lambda row: row[0].encode())]
+    # Programs that know nothing of versions read the same lines.
+    assert sorted(r.value for r in spark.read.text(report).collect()) == sorted(lines)
 
 
 def test_streamed_report_is_complete_at_any_time(spark, tmp_path):
@@ -82,7 +87,7 @@ def test_streamed_report_is_complete_at_any_time(spark, tmp_path):
     query = stream.start_count_report(stream.feed_country_counts(feed), report, str(tmp_path / "checkpoint"), trigger=NOW)
     seen = [0]
     while query.isActive:
-        version = Path(current_report(spark, report))
+        version = Path(current_folder(spark, report))
         if str(version) != report:
             lines = [line for part in sorted(version.glob("part-*")) for line in part.read_text().splitlines()]
             times = int(lines[0].split("\t")[1]) // once[min(once)]
@@ -92,7 +97,7 @@ def test_streamed_report_is_complete_at_any_time(spark, tmp_path):
     query.awaitTermination()
     assert {r.country: r.transaction_count for r in read_count_report(spark, report).collect()} == {k: 14 * n for k, n in once.items()}
     assert len(set(seen)) > 2
-    assert len(list(Path(report).iterdir())) == stream.KEPT_VERSIONS
+    assert len(list(Path(versions_folder(report)).iterdir())) == KEPT_VERSIONS
 
 
 def test_streamed_stats_equal_batch(spark, tmp_path):
@@ -108,6 +113,27 @@ def test_streamed_stats_equal_batch(spark, tmp_path):
         assert abs(got[key][2] - values[2]) < 1e-9
 
 
+def test_redelivered_lines_count_once_after_any_restart(spark, tmp_path):
+    from datetime import date
+    from decimal import Decimal
+
+    def sale(invoice, day, quantity, price, country="Kestria"):
+        return f"{invoice},85123A,LANTERN,{quantity},{day} 8:05,{price},17850,{country}"
+
+    first, late, cancelled = sale(1, "1/2/2023", 3, "1.10"), sale(2, "1/2/2023", 1, "0.20"), sale("C3", "1/3/2023", -2, "5")
+    arrivals = [[first, first, cancelled], ["damaged"], [late, first, sale(1, "1/2/2023", 3, "1.10", "kestria")], [late, cancelled]]
+    incoming, checkpoint, table = (str(tmp_path / name) for name in ("incoming", "checkpoint", "table"))
+    for i, lines in enumerate(arrivals):
+        spark.createDataFrame(feed_rows(lines, i * 10), FEED_SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+        daily = stream.feed_daily_sales(stream.read_feed(spark, incoming))
+        stream.start_result_table(daily, table, checkpoint, NOW).awaitTermination()
+    assert {tuple(r) for r in read_result_table(spark, table).collect()} == {
+        (date(2023, 1, 2), "Kestria", 2, Decimal("3.50")),
+        (date(2023, 1, 2), "kestria", 1, Decimal("3.30")),
+        (date(2023, 1, 3), "Kestria", 1, Decimal("-10.00")),
+    }
+
+
 def test_streamed_rejects_land_once(spark, tmp_path):
     sink = str(tmp_path / "sink")
     run_with_restarts(

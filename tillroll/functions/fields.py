@@ -75,7 +75,7 @@ _FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
 # of the line adds an empty last field, removed with the other trailing ones.
 # A line is well formed when these matches cover it completely, that is when
 # removing them all leaves nothing; a quote that never closes is left over.
-_EACH_FIELD = f"({_FIELD})(?:,|$)"
+_EACH_FIELD = f"({_FIELD})(?:,|\\z)"
 
 
 def _col(c: Column | str) -> Column:
@@ -113,7 +113,7 @@ def _drop_trailing_empty(fields: Column) -> Column:
 
 def _unquote(token: Column) -> Column:
     quoted = F.regexp_extract(token, f'^"({_QUOTED_BODY})"', 1)
-    after = F.regexp_extract(token, f'^"{_QUOTED_BODY}"(.*)$', 1)
+    after = F.regexp_extract(token, f'(?s)^"{_QUOTED_BODY}"(.*)\\z', 1)
     return F.when(
         token.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), after)
     ).otherwise(token)

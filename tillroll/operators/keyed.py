@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.fields import COUNTRY, CUSTOMER_ID, STOCK_CODE, UNIT_PRICE, record_view
 from tillroll.functions.numbers import is_valid_price, parse_price_checked
 from tillroll.functions.text import strip_controls_checked
-from tillroll.operators.aggregates import COUNT_COLUMN, price_stat_columns
+from tillroll.operators.aggregates import COUNT_COLUMN, STAT_COLUMNS, price_stat_columns, stats_by_key
 from tillroll.operators.records import HEADER_FIRST_FIELD
 
 # Keys a summary can group by, and their 1-based field positions.
@@ -35,7 +35,6 @@ def _keyed(
     raw_price: Column,
     key: str,
     keep: tuple,
-    malformed_of: Column | None = None,
 ) -> DataFrame:
     """Three narrow projections: raw fields, cleaned values, then key and price.
 
@@ -46,24 +45,17 @@ def _keyed(
     three stages run in the same code-generated span.
     """
     kept = [F.col(c) for c in keep]
-    extra = [] if malformed_of is None else [malformed_of.alias("_text")]
     raw = rows.select(
         *kept,
         is_record.alias("_record"),
         raw_key.alias("_key"),
         raw_price.alias("_price"),
-        *extra,
     )
     record = F.col("_record")
-    parsed = F.when(record, parse_price_checked(F.col("_price")))
-    malformed = [] if malformed_of is None else [
-        F.when(record & parsed.isNull(), F.col("_text")).alias("malformed_line")
-    ]
     cleaned = raw.select(
         *kept,
         F.when(record, strip_controls_checked(F.col("_key"))).alias("_key"),
-        parsed.alias("_price"),
-        *malformed,
+        F.when(record, parse_price_checked(F.col("_price"))).alias("_price"),
     )
     present = F.col("_key") != F.lit("")
     price = F.col("_price")
@@ -71,7 +63,6 @@ def _keyed(
         *kept,
         F.when(present, F.col("_key")).alias(key),
         F.when(present & is_valid_price(price), price).alias("price"),
-        *([] if malformed_of is None else [F.col("malformed_line")]),
     )
 
 
@@ -81,16 +72,9 @@ def keyed_lines(
     quoted: bool = False,
     line_col: str = "line",
     keep: tuple[str, ...] = (),
-    with_malformed: bool = False,
 ) -> DataFrame:
-    """``keep`` columns, the cleaned ``key`` and the valid ``price`` of every line.
-
-    With ``with_malformed=True`` a ``malformed_line`` column holds the raw line
-    of every record whose price does not parse (blank keys included) and is
-    null otherwise, so a price report and its rejects can share one pass.
-    """
+    """``keep`` columns, the cleaned ``key`` and the valid ``price`` of every line."""
     view = record_view(F.col(line_col), quoted, shared=True)
-    malformed_of = F.col(line_col) if with_malformed else None
     return _keyed(
         lines,
         view.is_record,
@@ -98,7 +82,6 @@ def keyed_lines(
         view.field(UNIT_PRICE),
         key,
         keep,
-        malformed_of,
     )
 
 
@@ -123,8 +106,8 @@ def count_present(df: DataFrame, keys: list[str] | str, name: str = COUNT_COLUMN
 
 def stats_present(df: DataFrame, key: str) -> DataFrame:
     """Price statistics per key over non-null prices; keys without one are dropped."""
-    stats = df.groupBy(key).agg(F.count("price").alias("_priced"), *price_stat_columns(F.col("price")))
-    return stats.where(F.col("_priced") > F.lit(0)).drop("_priced")
+    # A minimum is null exactly where every price is.
+    return stats_by_key(df, key).where(F.col(STAT_COLUMNS[0]).isNotNull())
 
 
 def count_and_stats_present(df: DataFrame, key: str, name: str = COUNT_COLUMN) -> DataFrame:

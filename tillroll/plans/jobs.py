@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import COUNT_COLUMN, merge_counts
 from tillroll.operators.keyed import count_and_stats_present, keyed_lines, stats_present
-from tillroll.plans.summaries import transactions_by_key
+from tillroll.plans.summaries import malformed_price_lines, transactions_by_key
 from tillroll.session import work_folder
 from tillroll.sources.reports import (
     SUMMARY_COLUMN,
     format_stats,
     read_count_report,
+    replace_report,
     write_report,
 )
 from tillroll.sources.text_lines import path_exists, refuse_overlap, replicate_lines, scan_lines, write_lines
@@ -75,8 +76,7 @@ def price_report_job(
     lines = scan_lines(spark, input_path)
     stats = format_stats(stats_present(keyed_lines(lines, key, quoted), key), key)
     write_report(stats, output_path, key, SUMMARY_COLUMN, mode=mode)
-    rejects = keyed_lines(lines, key, quoted, with_malformed=True).where(F.col("malformed_line").isNotNull())
-    write_lines(rejects, rejects_path, mode=mode, line_col="malformed_line")
+    write_lines(malformed_price_lines(lines, quoted), rejects_path, mode=mode)
 
 
 def country_reports_job(
@@ -142,19 +142,14 @@ def merge_count_report_job(
     """Add the counts of newly landed files to an existing count report.
 
     Only the new files are read.  Per key the earlier and the new count are
-    summed; a key on one side keeps its count.  The merged report is first
-    written to a work folder under the checkpoint directory, which cuts it
-    loose from the report it replaces and leaves a copy should the final
-    write fail; then it replaces the report.  With no new files the report is
-    left as it is.
+    summed; a key on one side keeps its count.  The merged report is complete
+    as a version before it replaces the earlier one, so ``read_count_report``
+    finds one or the other whenever the job stops.  With no new files the report
+    is left as it is.
     """
     if not new_input_paths:
         return
     refuse_overlap(report_path, new_input_paths)
     earlier = read_count_report(spark, report_path, key)
     new = transactions_by_key(scan_lines(spark, new_input_paths), key)
-    merged = merge_counts(earlier.unionByName(new), key)
-    staging = work_folder(spark, "merged-counts")
-    merged.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    write_report(staged, report_path, key, COUNT_COLUMN, mode="overwrite")
+    replace_report(merge_counts(earlier.unionByName(new), key), report_path, key, COUNT_COLUMN)

@@ -5,6 +5,7 @@ from tillroll.sources.reports import (
     read_count_report,
     read_report,
     read_stats_report,
+    replace_report,
     write_report,
 )
 from tillroll.sources.tables import (
@@ -30,6 +31,7 @@ from tillroll.sources.text_lines import (
     scan_lines,
     write_lines,
 )
+from tillroll.sources.versions import read_result_table, replace_table
 
 __all__ = [
     "FEED_SCHEMA",
@@ -47,10 +49,13 @@ __all__ = [
     "read_retail_feed",
     "read_retail_lines",
     "read_report",
+    "read_result_table",
     "read_retail_records",
     "read_stats_report",
     "read_table",
     "refuse_overlap",
+    "replace_report",
+    "replace_table",
     "replicate_lines",
     "scan_lines",
     "table_path",

@@ -9,9 +9,9 @@ small report is a single file.  With ``num_partitions=n`` the report is hashed
 into at most ``n`` files by key, each sorted, every key in exactly one file, as
 a job with ``n`` reducers would write it.
 
-A report that a stream keeps current is a folder of *versions*: every update adds
-a complete report in a subfolder of its own, and readers take the newest one that
-is complete.  They never see a report that is absent or half written.
+A report that is updated while others read it keeps versions beside its folder
+(``tillroll.sources.versions``).  The readers here take the newest complete one;
+other programs find plain files in the report's folder.
 
 Keys may themselves hold a tab, so readers split each line at its *last* tab.
 """
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.formatting import REPORT_SEPARATOR, price_summary
 from tillroll.operators.aggregates import COUNT_COLUMN, STAT_COLUMNS
 from tillroll.operators.ordering import order_by_key
-from tillroll.sources.text_lines import path_exists, scan_lines, write_lines
+from tillroll.sources.text_lines import scan_lines, write_lines
+from tillroll.sources.versions import UNMARKED, current_folder, next_version
 
 SUMMARY_COLUMN = "summary"
-VERSION_PREFIX = "version-"
 _LAST_TAB = "(?s)^(.*)\t([^\t]*)$"
 _NUMBER = "(-?(?:Infinity|[0-9]+[.][0-9]+))"
 _SUMMARY = f"^Min: {_NUMBER}, Max: {_NUMBER}, Avg: {_NUMBER}$"
@@ -51,6 +51,7 @@ def write_report(
     value: str,
     mode: str = "errorifexists",
     num_partitions: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Write ``key<TAB>value`` lines sorted by key.
 
@@ -62,46 +63,29 @@ def write_report(
         ordered = order_by_key(df, key)
     else:
         ordered = df.repartition(num_partitions, F.col(key)).sortWithinPartitions(F.col(key).asc())
-    write_lines(ordered.select(report_lines(ordered, key, value).alias("line")), path, mode=mode)
+    write_lines(ordered.select(report_lines(ordered, key, value).alias("line")), path, mode=mode, options=options)
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the version folders in ``path``, finished or not, oldest first."""
-    if not path_exists(spark, path):
-        return []
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
-    return sorted(name for name in (entry.getPath().getName() for entry in entries) if name.startswith(VERSION_PREFIX))
+def replace_report(df: DataFrame, path: str, key: str, value: str) -> None:
+    """Replace the report at ``path``, which this module's readers find complete at any time."""
+    spark = df.sparkSession
+    version = next_version(spark, path)
+    write_report(df, version, key, value, mode="overwrite")
+    write_report(_rows_in(spark, version), path, "key", "value", mode="overwrite", options=UNMARKED)
 
 
-def write_report_version(df: DataFrame, path: str, key: str, value: str) -> str:
-    """Add the report as the newest version in ``path``; returns the version's folder.
-
-    Readers turn to it once Spark has marked it as complete.
-    """
-    versions = _versions(df.sparkSession, path)
-    number = int(versions[-1].removeprefix(VERSION_PREFIX)) + 1 if versions else 0
-    version = f"{path}/{VERSION_PREFIX}{number:012d}"
-    write_report(df, version, key, value)
-    return version
-
-
-def current_report(spark: SparkSession, path: str) -> str:
-    """The folder that holds the report's files: its newest complete version, or ``path`` itself."""
-    for name in reversed(_versions(spark, path)):
-        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            return f"{path}/{name}"
-    return path
-
-
-def _report_rows(spark: SparkSession, path: str) -> DataFrame:
-    lines = scan_lines(spark, current_report(spark, path)).where(F.col("line") != F.lit(""))
+def _rows_in(spark: SparkSession, folder: str) -> DataFrame:
+    lines = scan_lines(spark, folder).where(F.col("line") != F.lit(""))
     return lines.select(
         F.regexp_extract("line", _LAST_TAB, 1).alias("key"),
         F.regexp_extract("line", _LAST_TAB, 2).alias("value"),
     )
 
 
+def _report_rows(spark: SparkSession, path: str) -> DataFrame:
+    return _rows_in(spark, current_folder(spark, path))
+
+
 def read_report(
     spark: SparkSession, path: str, key: str = "key", value: str = "value"
 ) -> DataFrame:

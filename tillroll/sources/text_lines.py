@@ -83,8 +83,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def write_lines(lines: DataFrame, dest: str, mode: str = "overwrite", line_col: str = "line") -> None:
-    """Write one text line per row of ``line_col`` to the folder ``dest``.
+def write_lines(
+    lines: DataFrame, dest: str, mode: str = "overwrite", line_col: str = "line", options: dict[str, str] | None = None
+) -> None:
+    """Write one text line per row of ``line_col`` to the folder ``dest``, with further writer ``options``.
 
     Each task writes exactly one file (``maxRecordsPerFile`` is pinned to no
     limit, whatever the session says); a marked first line gets the extra mark
@@ -95,7 +97,7 @@ def write_lines(lines: DataFrame, dest: str, mode: str = "overwrite", line_col:
     protected = F.when(
         first_in_task & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
     ).otherwise(line)
-    lines.select(protected.alias("line")).write.mode(mode).option("maxRecordsPerFile", 0).text(dest)
+    lines.select(protected.alias("line")).write.mode(mode).options(maxRecordsPerFile=0, **(options or {})).text(dest)
 
 
 def land_lines(

@@ -3,6 +3,7 @@
 from tillroll.streaming.feed import (
     FEED_COLUMNS,
     feed_country_counts,
+    feed_daily_sales,
     feed_malformed_lines,
     feed_price_stats,
     feed_rejected_lines,
@@ -16,6 +17,7 @@ from tillroll.streaming.feed import (
 __all__ = [
     "FEED_COLUMNS",
     "feed_country_counts",
+    "feed_daily_sales",
     "feed_malformed_lines",
     "feed_price_stats",
     "feed_rejected_lines",

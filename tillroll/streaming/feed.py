@@ -11,8 +11,8 @@ Two kinds of sink are used:
 * Per-key results (counts, price statistics, the count report) come from a
   streaming aggregate whose state (one row per key) lives in the checkpoint.
   After each micro-batch the complete result replaces the previous one, so
-  re-running a micro-batch after a failure writes the same table again.  The
-  count report is replaced by adding a new version, so it can be read at any time.
+  re-running a micro-batch after a failure writes the same table again.  Results
+  keep versions (``tillroll.sources.versions``), so they can be read at any time.
   Late lines count like any other: there is no watermark, because a line may
   arrive weeks after its invoice and must still be counted.
 * Row-level outputs (rejects, quarantine) are appended through the file sink,
@@ -27,18 +27,21 @@ continues where it left off, without losing or repeating rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.aggregates import COUNT_COLUMN
+from tillroll.operators.sales import sale_lines
 from tillroll.operators.validation import rejected_lines
 from tillroll.plans.summaries import (
     malformed_price_lines,
     price_stats_by_country,
     transactions_by_country,
 )
-from tillroll.sources.reports import write_report_version
+from tillroll.sources.reports import replace_report
 from tillroll.sources.tables import FEED_SCHEMA
 from tillroll.sources.text_lines import write_lines
+from tillroll.sources.versions import replace_table
 
 FEED_COLUMNS = ("feed_offset", "arrived_at", "line")
 
@@ -66,6 +69,24 @@ def feed_price_stats(feed: DataFrame) -> DataFrame:
     return price_stats_by_country(feed)
 
 
+def feed_daily_sales(feed: DataFrame) -> DataFrame:
+    """Streaming sale lines and net sales per invoice day and country, every different line once.
+
+    A line with the text of an earlier one is a redelivery, however late it
+    comes.  To know it again, the state keeps a 32-byte SHA-256 digest of every
+    different sale line for good, so it grows with the feed; a session with
+    the RocksDB state store keeps it on disk.  Unusable lines leave no state.
+    """
+    different = (
+        sale_lines(feed, ("line",))
+        .select("invoiced_at", "country", "amount", F.unhex(F.sha2("line", 256)).alias("digest"))
+        .dropDuplicates(["digest"])
+    )
+    return different.groupBy(F.to_date("invoiced_at").alias("invoice_date"), "country").agg(
+        F.count("*").alias("line_count"), F.sum("amount").cast("decimal(38,2)").alias("net_sales")
+    )
+
+
 def feed_malformed_lines(feed: DataFrame) -> DataFrame:
     """Feed records whose price does not parse: ``feed_offset, arrived_at, line``."""
     return malformed_price_lines(feed.select(*FEED_COLUMNS))
@@ -76,10 +97,6 @@ def feed_rejected_lines(feed: DataFrame) -> DataFrame:
     return rejected_lines(feed.select(*FEED_COLUMNS))
 
 
-# Versions of a streamed report that stay for readers that are still at them.
-KEPT_VERSIONS = 10
-
-
 def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, mode: str):
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger) if trigger else writer
@@ -111,11 +128,7 @@ def start_result_table(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Replace the Parquet table at ``table_path`` with the full result after each micro-batch."""
-
-    def replace_table(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
-    writer = _writer(result, checkpoint, trigger, "complete").foreachBatch(replace_table)
+    writer = _writer(result, checkpoint, trigger, "complete").foreachBatch(lambda batch, _: replace_table(batch, table_path))
     return _start_stateful(writer, result.sparkSession, state_partitions)
 
 
@@ -127,22 +140,10 @@ def start_count_report(
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Renew the sorted ``key<TAB>count`` report after each micro-batch.
-
-    Every micro-batch adds a version to ``report_path``, and ``read_count_report``
-    reads the newest complete one.  Of the versions that this run has written,
-    the last ten stay.
-    """
-    written: list[str] = []
-
-    def add_version(batch: DataFrame, epoch_id: int) -> None:
-        written.append(write_report_version(batch, report_path, key, COUNT_COLUMN))
-        if len(written) > KEPT_VERSIONS:
-            spark = batch.sparkSession
-            oldest = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            oldest.getFileSystem(spark._jsc.hadoopConfiguration()).delete(oldest, True)
-
-    writer = _writer(counts, checkpoint, trigger, "complete").foreachBatch(add_version)
+    """Replace the sorted ``key<TAB>count`` report at ``report_path`` after each micro-batch."""
+    writer = _writer(counts, checkpoint, trigger, "complete").foreachBatch(
+        lambda batch, _: replace_report(batch, report_path, key, COUNT_COLUMN)
+    )
     return _start_stateful(writer, counts.sparkSession, state_partitions)
 
 
