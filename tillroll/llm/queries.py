@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.byte_pairs import decode_texts, encode_texts
 from tillroll.llm.decontamination import benchmark_matches
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.language_id import identify_languages
 from tillroll.llm.mixture import mix_sources
 from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.phrases import collocations
 from tillroll.llm.secrets import find_secrets
 from tillroll.llm.shards import shard_slots
 from tillroll.llm.token_counts import token_counts
@@ -24,6 +26,7 @@ from tillroll.llm.toxicity import toxicity_scores
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -81,3 +84,19 @@ def near_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_matches_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items that appear in documents."""
     return benchmark_matches(spark, read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def token_ids_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to.
+
+    The ranks come from the folder TOKENIZER_DIR.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    encoded = encode_texts(spark, read_table(spark, sf_dir, "documents"), ranks)
+    decoded = decode_texts(spark, encoded.withColumn("ids_sha256", F.sha2("ids", 256)), ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def collocations_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(spark, read_table(spark, sf_dir, "documents"))
