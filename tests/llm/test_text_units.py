@@ -130,7 +130,7 @@ def all_collocations(rows, fewest, most):
 
 @pytest.mark.parametrize("entries", [200_000, 50])
 def test_collocations_equal_direct_counts(spark, monkeypatch, entries):
-    monkeypatch.setattr(phrases, "ENTRIES_AT_ONCE", entries)
+    monkeypatch.setattr(phrases.Counts.handed_on, "__defaults__", (entries,))
     rng = random.Random(5)
     passage = "New York City is far away from here, said\tthe  old man. New York"
     rows = [(None, None), ("en", ""), ("en", " \t\n.,;"), (None, "Ab ab. ab"), ("de", "ha " * 3000), ("en", "no trigger"), ("und", "ab ab")]

@@ -40,8 +40,8 @@ UNSETTLED = regex.compile(
 )
 
 # States, and pre-tokens in a worker's cache, before it starts afresh.
-MOST_STATES = 200_000
-MOST_CACHED = 500_000
+MOST_STATES = 50_000
+MOST_CACHED = 200_000
 LONGEST_CACHED = 64
 
 # Rows are returned when they hold about this many bytes.
@@ -240,6 +240,11 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
+@lru_cache(maxsize=1)
+def _tokens(lines: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(lines).items()}
+
+
 @lru_cache(maxsize=1)
 def _encoder(lines: bytes) -> Encoder:
     # The many small, long-lived objects make Python look for garbage far too often.
@@ -247,15 +252,18 @@ def _encoder(lines: bytes) -> Encoder:
     return Encoder(read_ranks(lines))
 
 
-def _converter(shared, convert: Callable[[Encoder, object], object], kind: pa.DataType, name: str):
-    """Replaces the last column of Arrow batches by ``name``, in batches of bounded size."""
+def _converter(converter: Callable[[], Callable[[object], object]], kind: pa.DataType, name: str):
+    """Replaces the last column of Arrow batches by ``name``, in batches of bounded size.
+
+    Every task gets the function that converts a value from ``converter``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        convert = converter()
         for batch in batches:
             first, size, values = 0, 0, []
             for row, value in enumerate(batch.column(batch.num_columns - 1), 1):
-                values.append(convert(encoder, value.as_py()))
+                values.append(convert(value.as_py()))
                 size += len(values[-1])
                 if size >= BATCH_BYTES or row == batch.num_rows:
                     kept = batch.slice(first, len(values))
@@ -278,18 +286,23 @@ def encode_texts(spark: SparkSession, docs: DataFrame, ranks_file: str) -> DataF
     """
     # Bounded by the vocabulary: about a megabyte.
     shared = spark.sparkContext.broadcast(Path(ranks_file).read_bytes())
-    run = _converter(shared, lambda encoder, text: encoder.encode(text or ""), pa.binary(), "ids")
+
+    def converter() -> Callable[[str | None], bytes]:
+        encoder = _encoder(shared.value)
+        return lambda text: encoder.encode(text or "")
+
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, ids binary").select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return rows.mapInArrow(_converter(converter, pa.binary(), "ids"), "doc_id long, ids binary").select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 def decode_texts(spark: SparkSession, encoded: DataFrame, ranks_file: str) -> DataFrame:
     """``encoded`` with the ``text`` of its packed ``ids`` in their place; null ids count as none."""
     shared = spark.sparkContext.broadcast(Path(ranks_file).read_bytes())
 
-    def convert(encoder: Encoder, ids: bytes | None) -> str:
-        return "".join(decoded_pieces(ids or b"", encoder.transducer.tokens))
+    def converter() -> Callable[[bytes | None], str]:
+        tokens = _tokens(shared.value)
+        return lambda ids: "".join(decoded_pieces(ids or b"", tokens))
 
     rows = encoded.select(*[F.col(name) for name in encoded.columns if name != "ids"], "ids")
     kept = StructType([field for field in rows.schema.fields if field.name != "ids"]).add("text", "string")
-    return rows.mapInArrow(_converter(shared, convert, pa.string(), "text"), kept)
+    return rows.mapInArrow(_converter(converter, pa.string(), "text"), kept)

@@ -7,6 +7,11 @@ chunks end depends only on the words around, so equal passages give equal
 chunks wherever they stand. The dictionary holds every different chunk with its
 frequency, and phrases are counted inside each chunk once, with that weight.
 
+Most phrases of three words are rare, and so is one of the two pairs in most of
+them. Pairs are counted first; a bitmap of fixed size then tells which may be
+frequent, and only phrases made of such pairs are counted. The more frequent pairs
+there are, the more rare phrases it lets through, but never does it hide a frequent one.
+
 Neighbouring chunks share their trigger words, which is as much as a phrase of
 three words can reach over. A phrase that starts in the shared words is counted in
 the later chunk only; the last chunk of a piece of text ends with a mark and
@@ -16,7 +21,8 @@ counts everything.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +43,16 @@ BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 IN_WORD = ~BREAK
 IN_WORD[[0x20, 0x09]] = False
 
-END = b"\n"  # marks the last chunk of a piece
+END = "\n"  # marks the last chunk of a piece
+
+# Bits of the bitmap of frequent pairs: 8 MB.
+PAIR_BITS = 1 << 26
 
 # A task adds up this many different chunks or phrases before it hands them on.
 ENTRIES_AT_ONCE = 200_000
 
 
-def chunks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, bytes]]:
+def chunks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]]:
     """Row and text of every chunk of a slice of texts, words joined by single spaces."""
     starts, ends = word_spans(data, offsets, IN_WORD)
     if not len(starts):
@@ -67,69 +76,112 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, bytes]]
     rows = np.searchsorted(places, opens, side="right") - 1
     text = data.tobytes().lower()
     for row, start, end, closes in zip(rows.tolist(), starts[opens].tolist(), ends[stops].tolist(), final.tolist()):
-        chunk = b" ".join(text[start:end].split())
+        chunk = b" ".join(text[start:end].split()).decode()
         yield row, chunk + END if closes else chunk
 
 
-def _added_up(found: Iterator[Counter | None], counts: Counter, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Batches of ``counts`` ((lang, text) to number) whenever it has grown large, and at the end."""
+class Counts(dict):
+    """A Counter of texts for each language."""
 
-    def so_far() -> pa.RecordBatch:
-        langs, texts = zip(*counts) if counts else ((), ())
-        columns = [pa.array(langs, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names)
+    def __missing__(self, lang: str) -> Counter[str]:
+        self[lang] = Counter()
+        return self[lang]
 
-    for _ in found:
-        if len(counts) >= ENTRIES_AT_ONCE:
-            yield so_far()
-            counts.clear()
-    yield so_far()
+    def handed_on(self, names: list[str], least: int = ENTRIES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+        """Everything counted so far, if that is at least ``least`` entries; the counts start afresh."""
+        if sum(map(len, self.values())) < least:
+            return
+        for lang, counts in self.items():
+            columns = [pa.repeat(pa.scalar(lang, pa.string()), len(counts)), pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names)
+        self.clear()
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
+    counts, names = Counts(), ["lang", "chunk", "n"]
+    for batch in batches:
+        langs = batch.column(0).to_pylist()
+        for row, data, offsets in text_slices(batch.column(1)):
+            for at, chunk in chunks(data, offsets):
+                counts[langs[row + at]][chunk] += 1
+            yield from counts.handed_on(names)
+    yield from counts.handed_on(names, 0)
 
-    def found() -> Iterator[None]:
-        for batch in batches:
-            langs = batch.column(0).to_pylist()
-            for row, data, offsets in text_slices(batch.column(1)):
-                for number, (at, chunk) in enumerate(chunks(data, offsets)):
-                    counts[langs[row + at], chunk] += 1
-                    if number % 10_000 == 0:
-                        yield
-                yield
 
-    return _added_up(found(), counts, ["lang", "chunk", "n"])
+def _counted_words(chunk: str) -> tuple[list[str], int]:
+    """The words of a chunk, and at how many of them a phrase is counted that starts there."""
+    if chunk.endswith(END):
+        words = chunk[:-1].split(" ")
+        return words, len(words)
+    words = chunk.split(" ")
+    return words, len(words) - SHARED
 
 
-def chunk_phrases(chunk: bytes) -> Iterator[bytes]:
-    """Every phrase that is counted in a chunk, words included."""
-    words = chunk.split()
-    counted = len(words) if chunk.endswith(END) else len(words) - SHARED
-    yield from words[:counted]
-    for length in range(2, LONGEST + 1):
-        yield from map(b" ".join, zip(*(words[i : counted + i] for i in range(length))))
+def words_and_pairs(chunk: str, lang: str) -> list[str]:
+    words, counted = _counted_words(chunk)
+    return words[:counted] + list(map(" ".join, zip(words[:counted], words[1 : counted + 1])))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
+def pair_place(lang: str, pair: str) -> int:
+    return crc32(f"{lang} {pair}".encode()) % PAIR_BITS
 
-    def found() -> Iterator[None]:
-        for batch in batches:
-            for lang, chunk, n in zip(*(column.to_pylist() for column in batch.columns)):
-                for phrase in chunk_phrases(chunk.encode()):
-                    counts[lang, phrase] += n
-                yield
 
-    return _added_up(found(), counts, ["lang", "phrase", "f"])
+def _triples_of(bitmap: bytes) -> Callable[[str, str], list[str]]:
+    def triples(chunk: str, lang: str) -> list[str]:
+        """Phrases of three words in which both pairs may be frequent."""
+        words, counted = _counted_words(chunk)
+        if len(words) < LONGEST:
+            return []
+        places = [pair_place(lang, f"{a} {b}") for a, b in zip(words, words[1 : counted + 2])]
+        may = [bitmap[place >> 3] >> (place & 7) & 1 for place in places]
+        return [" ".join(words[i : i + LONGEST]) for i, (a, b) in enumerate(zip(may[:counted], may[1:])) if a and b]
 
+    return triples
 
-def phrase_counts(scratch: Scratch, docs: DataFrame) -> DataFrame:
-    """Occurrences ``f`` of every phrase of up to three words per language: lang, phrase, f."""
+
+def _counter(phrases_of: Callable[[str, str], list[str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, names = Counts(), ["lang", "phrase", "f"]
+        for batch in batches:
+            once: dict[str, list[str]] = {}
+            for lang, chunk, n in zip(*(column.to_pylist() for column in batch.columns)):
+                if n == 1:
+                    once.setdefault(lang, []).extend(phrases_of(chunk, lang))
+                else:
+                    for phrase in phrases_of(chunk, lang):
+                        counts[lang][phrase] += n
+            for lang, found in once.items():
+                counts[lang].update(found)
+            yield from counts.handed_on(names)
+        yield from counts.handed_on(names, 0)
+
+    return run
+
+
+def _bitmap(pairs: DataFrame) -> bytes:
+    """The places of ``pairs`` (``lang``, ``phrase``) as bits, lowest first; at most ``PAIR_BITS`` / 64 rows are fetched."""
+    place = F.crc32(F.concat("lang", F.lit(" "), "phrase")) % PAIR_BITS
+    blocks = pairs.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).cast("int").alias("block"))
+    rows = blocks.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 AS int))")).alias("bits")).toArrow()
+    bits = np.zeros(PAIR_BITS // 64, dtype="<i8")
+    bits[rows.column("block").to_numpy()] = rows.column("bits").to_numpy()
+    return bits.tobytes()
+
+
+def phrase_counts(scratch: Scratch, docs: DataFrame, fewest: int) -> DataFrame:
+    """Occurrences ``f`` of all words, and of phrases with at least ``fewest``, per language: lang, phrase, f, words."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
     parsed = texts.mapInArrow(_parse, "lang string, chunk string, n long")
     dictionary = scratch.written(parsed.groupBy("lang", "chunk").agg(F.sum("n").alias("n")))
-    return dictionary.mapInArrow(_count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+    def counted(phrases_of: Callable[[str, str], list[str]]) -> DataFrame:
+        partial = dictionary.mapInArrow(_counter(phrases_of), "lang string, phrase string, f long")
+        counts = partial.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).withColumn("words", F.size(F.split("phrase", " ")))
+        return scratch.written(counts.where((F.col("words") == 1) | (F.col("f") >= fewest)))
+
+    shorter = counted(words_and_pairs)
+    bitmap = scratch.spark.sparkContext.broadcast(_bitmap(shorter.where("words = 2")))
+    return shorter.union(counted(lambda chunk, lang: _triples_of(bitmap.value)(chunk, lang)))
 
 
 def _best(phrases: DataFrame, most: int) -> DataFrame:
@@ -155,8 +207,7 @@ def collocations(spark: SparkSession, docs: DataFrame, fewest: int = 10, most: i
     an empty result.
     """
     with Scratch(spark, "phrases") as scratch:
-        words = F.size(F.split("phrase", " "))
-        counts = scratch.written(phrase_counts(scratch, docs).withColumn("words", words).where((F.col("words") == 1) | (F.col("f") >= fewest)))
+        counts = phrase_counts(scratch, docs, fewest)
         totals = counts.where("words = 1").groupBy("lang").agg(F.sum("f").alias("n"))
         # A part occurs at least as often as the whole.
         frequent = scratch.written(counts.where(F.col("f") >= fewest))

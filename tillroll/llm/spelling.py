@@ -30,7 +30,7 @@ WORD = re.compile("[a-zÀ-ÿ]+")
 WORDS_AT_ONCE = 200_000
 
 # Parts of the letter vectors. More parts give more signatures, each closer to the whole word.
-PARTS = 9
+PARTS = 8
 SIGNATURES = list(combinations(range(PARTS), 2))
 
 
@@ -94,18 +94,15 @@ def near_words(words: DataFrame) -> DataFrame:
     words in ``word``.
     """
     signed = words.select("word").mapInArrow(_signer, "word string, signatures array<long>")
-    # Words of one length meet under that length, others under that of the longer word.
     half = len(SIGNATURES)
-    own = signed.select("word", F.explode(F.slice("signatures", 1, half)).alias("signature"))
-    longer = signed.select("word", F.explode(F.slice("signatures", half + 1, half)).alias("signature"))
-    left = own.select("signature", F.col("word").alias("one"), F.lit(True).alias("same")).union(
-        longer.select("signature", "word", F.lit(False))
-    )
-    pairs = left.join(own, "signature").where(
-        "(not same or one < word) and levenshtein(one, word, 1) = 1"
-    )
-    # Both directions read the pairs, which Spark then shuffles once.
-    distinct = pairs.select("one", "word").distinct()
+    own = signed.select(F.explode(F.slice("signatures", 1, half)).alias("signature"), "word")
+    longer = signed.select(F.explode(F.slice("signatures", half + 1, half)).alias("signature"), "word")
+    # Words of one length meet under that length, others under that of the longer
+    # word. Both joins read the same shuffled signatures of ``own``.
+    one = F.col("word").alias("one")
+    alike = own.select("signature", one).join(own.hint("merge"), "signature").where("one < word and levenshtein(one, word, 1) = 1")
+    grown = longer.select("signature", one).join(own.hint("merge"), "signature").where("levenshtein(one, word, 1) = 1")
+    distinct = alike.union(grown).select("one", "word").distinct()
     return distinct.toDF("word", "near").union(distinct.select("word", "one"))
 
 
