@@ -115,10 +115,12 @@ def fit(vectors: np.ndarray, labels: list[str]) -> Model:
     languages = sorted(set(labels))
     if not languages:
         return Model([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, FEATURES), np.uint8), np.zeros(0))
-    scaled = vectors.astype(np.float32)
-    scaled /= np.sqrt(np.maximum(scaled.sum(axis=1, keepdims=True), 1))
-    landmarks = scaled[::LANDMARK_STEP]
-    across, among = (scaled @ landmarks.T).astype(float), (landmarks @ landmarks.T).astype(float)
+    # Only the landmarks are held as floats; the other texts are multiplied with them in blocks.
+    lengths = np.sqrt(np.maximum(vectors.sum(axis=1, dtype=np.int64), 1)).astype(np.float32)[:, None]
+    landmarks = vectors[::LANDMARK_STEP] / lengths[::LANDMARK_STEP]
+    blocks = [slice(start, start + ROWS_AT_ONCE) for start in range(0, len(vectors), ROWS_AT_ONCE)]
+    across = np.concatenate([(vectors[block] / lengths[block]) @ landmarks.T for block in blocks]).astype(float)
+    among = across[::LANDMARK_STEP]
     targets = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
     system = across.T @ across + RIDGE * len(labels) * (among + 1e-6 * np.eye(len(among)))
     coefficients = np.linalg.lstsq(system, across.T @ targets, rcond=None)[0]

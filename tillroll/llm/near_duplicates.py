@@ -453,14 +453,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with Scratch(spark, "near-duplicates") as scratch:
         sketches = scratch.written(texts.mapInArrow(_sketcher(likeness), SKETCH_SCHEMA))
-        sharing = candidate_edges(scratch, sketches)
-        clusters = scratch.written(connected_components(scratch, sharing.select("a", "b")))
-        # Equal sets need no comparison: the smallest doc_id stands for all.
+        # Equal sets need no comparison: the smallest doc_id stands for all, and only its keys are sent.
         sets = scratch.written(
             sketches.where("n_shingles > 0 and doc_id is not null")
             .groupBy("set_key")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("short").alias("short"))
         )
+        sharing = candidate_edges(scratch, sketches.join(sets.select("doc_id", "set_key"), ["doc_id", "set_key"], "left_semi"))
+        clusters = scratch.written(connected_components(scratch, sharing.select("a", "b")))
         candidates = sets.join(clusters.toDF("doc_id", "cluster"), "doc_id").select("doc_id", "cluster", "n_shingles", "short")
         candidates = split_clusters(scratch, scratch.written(candidates), sharing, likeness)
         edges = verified_links(texts, candidates, likeness)
@@ -477,9 +477,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of near-duplicates of ``docs``, with all columns.
 
-    The smallest doc_id stays, once if it is repeated. Rows without a doc_id stay.
+    The smallest doc_id stays. Rows that repeat a doc_id stand for one document if
+    their texts are equal, and for different ones otherwise; these only go if they
+    are near-duplicates. Rows without a doc_id stay.
     """
-    groups = near_duplicates(spark, docs, words, percent)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copied_id")).distinct()
-    kept = docs.where(F.col("doc_id").isNotNull()).join(copies.hint("merge"), F.col("doc_id") == F.col("copied_id"), "left_anti")
-    return kept.dropDuplicates(["doc_id"]).union(docs.where(F.col("doc_id").isNull()))
+    key, doc_id = "document_key_of_near_duplicates", F.col("doc_id").cast("long")
+    repeated = written(spark, docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    keyed = docs.withColumn(key, doc_id)
+    unique = repeated.isEmpty()
+    if not unique:
+        # Each text of a repeated id gets a key of its own, beyond the ids in use.
+        own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+        again = repeated.select(doc_id.alias(key), F.lit(True).alias(f"{key}_again"))
+        keyed = keyed.join(again, key, "left").withColumn(key, F.when(F.col(f"{key}_again"), own).otherwise(F.col(key)))
+    groups = near_duplicates(spark, keyed.select(F.col(key).alias("doc_id"), "text"), words, percent)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct()
+    # The anti join also keeps rows without a key.
+    kept = keyed.join(copies.hint("merge"), key, "left_anti")
+    if not unique:
+        kept = kept.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(kept.where(F.col(key).isNull()))
+    return kept.select(*docs.columns)
