@@ -122,17 +122,15 @@ def words_and_pairs(chunk: str, lang: str) -> list[str]:
     return words[:counted] + list(map(" ".join, zip(words[:counted], words[1 : counted + 1])))
 
 
-def pair_place(lang: str, pair: str) -> int:
-    return crc32(f"{lang} {pair}".encode()) % PAIR_BITS
-
-
 def _triples_of(bitmap: bytes) -> Callable[[str, str], list[str]]:
     def triples(chunk: str, lang: str) -> list[str]:
         """Phrases of three words in which both pairs may be frequent."""
         words, counted = _counted_words(chunk)
         if len(words) < LONGEST:
             return []
-        places = [pair_place(lang, f"{a} {b}") for a, b in zip(words, words[1 : counted + 2])]
+        # The checksum of "lang pair", as in ``_bitmap``, goes on from that of the language.
+        start = crc32(f"{lang} ".encode())
+        places = [crc32(f"{a} {b}".encode(), start) & (PAIR_BITS - 1) for a, b in zip(words, words[1 : counted + 2])]
         may = [bitmap[place >> 3] >> (place & 7) & 1 for place in places]
         return [" ".join(words[i : i + LONGEST]) for i, (a, b) in enumerate(zip(may[:counted], may[1:])) if a and b]
 
