@@ -30,7 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -52,6 +52,9 @@ KEY_SKETCH_BITS = 2048
 # Join keys are shuffled in this many slices, one after the other.
 KEY_SLICES = 4
 
+# Where only large clusters send keys, a slice has at least this many documents.
+SLICE_DOCUMENTS = 1 << 14
+
 
 class Likeness(NamedTuple):
     """When documents link: words in a shingle, and the least similarity in percent."""
@@ -303,33 +306,28 @@ def possible_links(group: list[tuple[int, int, bytes]], likeness: Likeness) -> l
 
 
 def edges_by_key(
-    scratch: Scratch, rows: Callable[[int], DataFrame], linker: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    scratch: Scratch, rows: DataFrame, linker: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], count: int = KEY_SLICES
 ) -> DataFrame:
     """Edges (a, b, key) that ``linker`` finds between the documents of each key.
 
-    ``rows`` gives one slice of the keys. Slices are sorted one after the other,
-    which keeps the shuffle files on disk at any time small. Ranges of (key,
+    ``count`` slices of the keys are sorted one after the other, which keeps the shuffle files on disk at any time small. Ranges of (key,
     doc_id) spread a key that very many documents share over several tasks.
     """
     slices = []
-    for number in range(KEY_SLICES):
-        in_order = rows(number).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    for number in range(count):
+        in_order = rows.where(F.pmod("key", F.lit(count)) == number).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
         slices.append(scratch.written(in_order.mapInArrow(linker, EDGE_SCHEMA)))
     edges = reduce(DataFrame.union, slices)
     # Two rows a task at most.
-    open_ = edges.where("open")
-    bridges = open_.select("key", "a").join(open_.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b", "key")
+    ends = edges.where("open").groupBy("key").agg(F.min("a").alias("b"), F.collect_set("a").alias("ends"))
+    bridges = ends.select(F.explode("ends").alias("a"), "b", "key")
     return edges.where("not open").select("a", "b", "key").union(bridges.where("a != b"))
 
 
-def in_slice(number: int) -> Column:
-    return F.pmod("key", F.lit(KEY_SLICES)) == number
-
-
 def candidate_edges(scratch: Scratch, sketches: DataFrame) -> DataFrame:
     """Edges (a, b, key) that connect all documents with an equal piece."""
-    rows = sketches.where("doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
-    return edges_by_key(scratch, lambda number: rows.where(in_slice(number)), _neighbours)
+    rows = sketches.select(F.explode("keys").alias("key"), "doc_id")
+    return edges_by_key(scratch, rows, _neighbours)
 
 
 def cluster_blocks(candidates: DataFrame) -> DataFrame:
@@ -350,12 +348,10 @@ def split_clusters(scratch: Scratch, candidates: DataFrame, edges: DataFrame, li
     if large.isEmpty():
         return candidates
     members = scratch.written(candidates.join(large, "cluster", "left_semi").select("doc_id", "n_shingles", "short"))
-
-    def rows(number: int) -> DataFrame:
-        shared = edges.where(in_slice(number)).select("key", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        return shared.join(members.hint("merge"), "doc_id").select("key", "doc_id", "n_shingles", "short")
-
-    parts = connected_components(scratch, edges_by_key(scratch, rows, _connector(likeness)).select("a", "b"))
+    shared = edges.select("key", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    rows = shared.join(members.hint("merge"), "doc_id").select("key", "doc_id", "n_shingles", "short")
+    count = min(KEY_SLICES, 1 + members.count() // SLICE_DOCUMENTS)
+    parts = connected_components(scratch, edges_by_key(scratch, rows, _connector(likeness), count).select("a", "b"))
     apart = members.join(parts.toDF("doc_id", "cluster"), "doc_id").select("doc_id", "cluster", "n_shingles")
     whole = candidates.join(large, "cluster", "left_anti").select("doc_id", "cluster", "n_shingles")
     return scratch.written(whole.union(apart))
@@ -459,7 +455,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
             .groupBy("set_key")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("short").alias("short"))
         )
-        sharing = candidate_edges(scratch, sketches.join(sets.select("doc_id", "set_key"), ["doc_id", "set_key"], "left_semi"))
+        sent = sketches.join(sets.select("doc_id", "set_key"), ["doc_id", "set_key"], "left_semi").select("doc_id", "keys")
+        sharing = candidate_edges(scratch, scratch.written(sent))
         clusters = scratch.written(connected_components(scratch, sharing.select("a", "b")))
         candidates = sets.join(clusters.toDF("doc_id", "cluster"), "doc_id").select("doc_id", "cluster", "n_shingles", "short")
         candidates = split_clusters(scratch, scratch.written(candidates), sharing, likeness)
