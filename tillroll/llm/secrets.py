@@ -73,6 +73,11 @@ NAME_WORD = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
 NAME_WORD_LENGTH = 3
 NAME_SLACK = 5
 
+# Names outside paths consist of words and numbers of at least this many characters
+# on average, separators included, with one number among them. Random strings
+# change between letters and digits more often.
+MEAN_WORD_LENGTH = 4.2
+
 SPAN = "array<struct<start:int,place:int,end:int,found:string>>"
 
 
@@ -160,12 +165,18 @@ def is_path(value: Column) -> Column:
     return value.rlike(PATH) & F.forall(F.split(value, "/"), is_name)
 
 
+def is_compound_name(value: Column) -> Column:
+    """Whether a string is made of whole words and at most one number, like many file and class names."""
+    words = F.regexp_count(value, F.lit(NAME_WORD))
+    return (words * MEAN_WORD_LENGTH <= F.length(value)) & (F.regexp_count(value, F.lit("[0-9]+")) <= 1)
+
+
 def looks_random(value: Column) -> Column:
     """Whether a string mixes letters and digits, is not allowed and has a window of high entropy."""
     enough = F.lit(CLASSES[-1][1])
     for regex, bits in reversed(CLASSES[:-1]):
         enough = F.when(value.rlike(regex), F.lit(bits)).otherwise(enough)
-    allowed = is_path(value)
+    allowed = is_path(value) | is_compound_name(value)
     for regex in ALLOWED:
         allowed = allowed | value.rlike(regex)
     return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~allowed & (highest_entropy(value) >= enough)
