@@ -22,6 +22,9 @@ from tillroll.llm.shared import LETTER_OR_DIGIT, text_slices, word_hashes
 
 ERROR_PERCENT = 20
 
+# Shorter items, such as the answer "Yes", occur in ordinary texts and show nothing.
+LEAST_WORDS = 5
+
 # Items are broadcast in blocks of at most this many bytes of text.
 BLOCK_BYTES = 16 << 20
 
@@ -139,12 +142,12 @@ def item_matches(pieces: Pieces, column: pa.Array) -> Iterator[tuple[int, Match]
 
 
 def read_items(benchmark: DataFrame, error_percent: int) -> Iterator[list[Item]]:
-    """The items of ``benchmark`` (item_id, text) in blocks of bounded size."""
+    """The items of ``benchmark`` (item_id, text) with enough words, in blocks of bounded size."""
     block, held = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
         data = np.frombuffer((text or "").encode(), dtype=np.uint8)
         words = word_hashes(data, np.array([0, len(data)]), LETTER_OR_DIGIT)[0].tolist()
-        if words:
+        if len(words) >= LEAST_WORDS:
             block.append(Item(item_id, words, len(words) * error_percent // 100))
             held += len(data)
         if held >= BLOCK_BYTES:
@@ -176,7 +179,7 @@ def benchmark_matches(
     words of the document, counted from 0, between which the best match lies.
     Words are runs of letters and digits, A-Z read as a-z.
 
-    Null texts and texts or items without words match nothing. Repeated rows of
+    Null texts, texts without words and items of fewer than LEAST_WORDS words match nothing. Repeated rows of
     either table are each matched on their own. Other columns are ignored; an
     empty table gives an empty result.
     """
@@ -190,7 +193,12 @@ def benchmark_matches(
 def without_benchmark(
     spark: SparkSession, docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT
 ) -> DataFrame:
-    """The rows of ``docs`` in which no item of ``benchmark`` appears, with all columns."""
+    """The rows of ``docs`` in which no item of ``benchmark`` appears, with all columns.
+
+    Null texts, empty ones and those that contain only items of fewer than
+    LEAST_WORDS words stay, repeated rows all stay or all go, and an empty
+    table of either kind removes nothing.
+    """
 
     def cleaner(shared, text: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
