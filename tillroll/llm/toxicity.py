@@ -87,6 +87,10 @@ def compose(left: Transducer, right: Transducer) -> Transducer:
 
 GRAMMAR = compose(compose(ABUSE, AIM), compose(DENIAL, SPEECH))
 
+# A threat counts without an insult if it is aimed at someone: "I will kill you".
+MENACE = Transducer("none", {("none", THREAT): "threat", ("threat", TARGET): "aimed"}, {"none": 0.0, "threat": 0.0, "aimed": 1.0})
+THREATS = compose(MENACE, compose(DENIAL, SPEECH))
+
 
 def clause_weight(symbols: list[str], grammar: Transducer = GRAMMAR) -> float:
     state = grammar.start
@@ -152,14 +156,14 @@ CLAUSE_END[[ord(c) for c in ".!?;\n"]] = True
 
 
 def clause_features(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """Per text: weight of its strongest abusive clause, and log(1 + the sum of all)."""
-    features = np.zeros((len(column), 2))
+    """Per text: weight of its strongest abusive clause, log(1 + the sum of all), and weight of its strongest threat."""
+    features = np.zeros((len(column), 3))
     for row, data, offsets in text_slices(column):
         if not len(data):
             continue
         words = read_words(data, offsets)
         found = lexicon.find(words)
-        if INSULT not in found.values():
+        if not {INSULT, THREAT} & set(found.values()):
             continue
         order = np.array(sorted(found))
         places = words.starts[order]
@@ -170,7 +174,8 @@ def clause_features(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
             read.setdefault((text, clause), []).append(found[word])
         for (text, _), symbols in read.items():
             weight = clause_weight(symbols)
-            features[row + text] = max(features[row + text, 0], weight), features[row + text, 1] + weight
+            strongest, total, threat = features[row + text]
+            features[row + text] = max(strongest, weight), total + weight, max(threat, clause_weight(symbols, THREATS))
     features[:, 1] = np.log1p(features[:, 1])
     return features
 
@@ -220,7 +225,7 @@ def train(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> Mode
     At most SAMPLE documents of either label are read, in the order of a hash
     of doc_id. Each stands for as many as were left out beside it, so that a
     score means the same however large the table is. The driver gets at most
-    MOST_INSULTS hashes and two numbers for each sampled document.
+    MOST_INSULTS hashes and three numbers for each sampled document.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~in_fold(F.col("doc_id"), folds, held_out))
     known = known.select("doc_id", F.col("toxic").cast("int"))
@@ -249,12 +254,12 @@ def train(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> Mode
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = clause_features(batch.column(1), lexicon)
-            columns = [batch.column(0), pa.array(found[:, 0]), pa.array(found[:, 1])]
-            yield pa.RecordBatch.from_arrays(columns, ["toxic", "strongest", "total"])
+            columns = [batch.column(0), *(pa.array(feature) for feature in found.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["toxic", "strongest", "total", "threat"])
 
-    rows = sample.mapInArrow(features, "toxic int, strongest double, total double").collect()
+    rows = sample.mapInArrow(features, "toxic int, strongest double, total double, threat double").collect()
     sample.unpersist()
-    rows = np.array(sorted(map(tuple, rows)), dtype=float).reshape(-1, 3)
+    rows = np.array(sorted(map(tuple, rows)), dtype=float).reshape(-1, 4)
     stands_for = np.array([max(1.0, labelled.get(kind, 0) / SAMPLE) for kind in (0, 1)])
     return Model(insults, *fit_scores(rows[:, 1:], rows[:, 0], stands_for[rows[:, 0].astype(int)]))
 
