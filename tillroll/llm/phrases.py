@@ -16,16 +16,20 @@ Neighbouring chunks share their trigger words, which is as much as a phrase of
 three words can reach over. A phrase that starts in the shared words is counted in
 the later chunk only; the last chunk of a piece of text ends with a mark and
 counts everything.
+
+Phrases are counted as the 64-bit hashes of their words, which numpy and Spark add up
+several times faster than text. Only the best phrases are spelled out at the end. Among
+a hundred million different words, two share a hash with a chance of one in 3,000.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +52,16 @@ END = "\n"  # marks the last chunk of a piece
 # Bits of the bitmap of frequent pairs: 8 MB.
 PAIR_BITS = 1 << 26
 
-# A task adds up this many different chunks or phrases before it hands them on.
+# A task adds up this many different chunks before it hands them on.
 ENTRIES_AT_ONCE = 200_000
 
+# A task counts the phrases in about this many bytes of chunks at a time.
+BLOCK_BYTES = 8 << 20
+
+# The hashes of a phrase's words, 0 where it has none, and the text of a single word.
+PHRASE = ["lang", "w1", "w2", "w3", "word"]
+PHRASE_COUNTS = "lang string, w1 long, w2 long, w3 long, word string, f long"
+
 
 def chunks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]]:
     """Row and text of every chunk of a slice of texts, words joined by single spaces."""
@@ -108,57 +119,78 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counts.handed_on(names, 0)
 
 
-def _counted_words(chunk: str) -> tuple[list[str], int]:
-    """The words of a chunk, and at how many of them a phrase is counted that starts there."""
-    if chunk.endswith(END):
-        words = chunk[:-1].split(" ")
-        return words, len(words)
-    words = chunk.split(" ")
-    return words, len(words) - SHARED
-
-
-def words_and_pairs(chunk: str, lang: str) -> list[str]:
-    words, counted = _counted_words(chunk)
-    return words[:counted] + list(map(" ".join, zip(words[:counted], words[1 : counted + 1])))
-
-
-def _triples_of(bitmap: bytes) -> Callable[[str, str], list[str]]:
-    def triples(chunk: str, lang: str) -> list[str]:
-        """Phrases of three words in which both pairs may be frequent."""
-        words, counted = _counted_words(chunk)
-        if len(words) < LONGEST:
-            return []
-        # The checksum of "lang pair", as in ``_bitmap``, goes on from that of the language.
-        start = crc32(f"{lang} ".encode())
-        places = [crc32(f"{a} {b}".encode(), start) & (PAIR_BITS - 1) for a, b in zip(words, words[1 : counted + 2])]
-        may = [bitmap[place >> 3] >> (place & 7) & 1 for place in places]
-        return [" ".join(words[i : i + LONGEST]) for i, (a, b) in enumerate(zip(may[:counted], may[1:])) if a and b]
-
-    return triples
-
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of about ``BLOCK_BYTES``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= BLOCK_BYTES:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting = []
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
+def _added_up(keys: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of every different combination of ``keys``, and the sum of its weights."""
+    if not len(weights):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    together = np.zeros(len(weights), dtype=np.uint64)
+    for key in keys:
+        together = mix(together ^ key)
+    order = np.argsort(together)
+    new = np.zeros(len(order), dtype=bool)
+    new[0] = True
+    for key in keys:
+        ordered = key[order]
+        new[1:] |= ordered[1:] != ordered[:-1]
+    firsts = np.flatnonzero(new)
+    return order[firsts], np.add.reduceat(weights[order], firsts)
+
+
+def _pair_place(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The bit of a pair of words, as in ``_bitmap``."""
+    return ((first ^ (second >> np.uint64(20))) & np.uint64(PAIR_BITS - 1)).astype(np.int64)
+
+
+def _counter(bitmap: Broadcast | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts words and pairs or, with the bitmap of frequent pairs, the phrases of three words that they allow."""
 
-def _counter(phrases_of: Callable[[str, str], list[str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, names = Counts(), ["lang", "phrase", "f"]
-        for batch in batches:
-            once: dict[str, list[str]] = {}
-            for lang, chunk, n in zip(*(column.to_pylist() for column in batch.columns)):
-                if n == 1:
-                    once.setdefault(lang, []).extend(phrases_of(chunk, lang))
-                else:
-                    for phrase in phrases_of(chunk, lang):
-                        counts[lang][phrase] += n
-            for lang, found in once.items():
-                counts[lang].update(found)
-            yield from counts.handed_on(names)
-        yield from counts.handed_on(names, 0)
+        for block in _blocks(batches):
+            langs = block.column(0).dictionary_encode()
+            codes, weights = langs.indices.to_numpy(), block.column(2).to_numpy()
+            for row, data, offsets in text_slices(block.column(1), BLOCK_BYTES):
+                hashes, places = word_hashes(data, offsets, IN_WORD)
+                rows = np.repeat(np.arange(len(places) - 1), np.diff(places))
+                to_end = places[1:][rows] - np.arange(len(hashes))
+                final = data[offsets[1:] - 1] == ord(END)
+                counted = final[rows] | (to_end > SHARED)
+                lang, weight = codes[row:][rows].astype(np.uint64), weights[row:][rows]
+                for length in (1, 2) if bitmap is None else (LONGEST,):
+                    at = np.flatnonzero(counted & (to_end >= length))
+                    if bitmap is not None:
+                        bits = np.frombuffer(bitmap.value, dtype=np.uint8)
+                        for i in range(LONGEST - 1):
+                            place = _pair_place(hashes[at + i], hashes[at + i + 1])
+                            at = at[(bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
+                    found, f = _added_up([lang[at], *(hashes[at + i] for i in range(length))], weight[at])
+                    at = at[found]
+                    words = [hashes[at + i].view(np.int64) if i < length else np.zeros(len(at), np.int64) for i in range(LONGEST)]
+                    texts = pa.nulls(len(at), pa.string())
+                    if length == 1:
+                        starts, ends = word_spans(data, offsets, IN_WORD)
+                        text = data.tobytes()
+                        texts = pa.array([text[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())], pa.string())
+                    names = langs.dictionary.take(pa.array(lang[at].astype(np.int64)))
+                    yield pa.RecordBatch.from_arrays([names, *map(pa.array, words), texts, pa.array(f)], [*PHRASE, "f"])
 
     return run
 
 
 def _bitmap(pairs: DataFrame) -> bytes:
-    """The places of ``pairs`` (``lang``, ``phrase``) as bits, lowest first; at most ``PAIR_BITS`` / 64 rows are fetched."""
-    place = F.crc32(F.concat("lang", F.lit(" "), "phrase")) % PAIR_BITS
+    """The places of ``pairs`` (``w1``, ``w2``) as bits, lowest first; at most ``PAIR_BITS`` / 64 rows are fetched."""
+    place = F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 20)).bitwiseAND(F.lit(PAIR_BITS - 1))
     blocks = pairs.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).cast("int").alias("block"))
     rows = blocks.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 AS int))")).alias("bits")).toArrow()
     bits = np.zeros(PAIR_BITS // 64, dtype="<i8")
@@ -167,27 +199,40 @@ def _bitmap(pairs: DataFrame) -> bytes:
 
 
 def phrase_counts(scratch: Scratch, docs: DataFrame, fewest: int) -> DataFrame:
-    """Occurrences ``f`` of all words, and of phrases with at least ``fewest``, per language: lang, phrase, f, words."""
+    """Occurrences ``f`` of all words, and of phrases with at least ``fewest``, per language (``PHRASE_COUNTS``)."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
     parsed = texts.mapInArrow(_parse, "lang string, chunk string, n long")
     dictionary = scratch.written(parsed.groupBy("lang", "chunk").agg(F.sum("n").alias("n")))
 
-    def counted(phrases_of: Callable[[str, str], list[str]]) -> DataFrame:
-        partial = dictionary.mapInArrow(_counter(phrases_of), "lang string, phrase string, f long")
-        counts = partial.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).withColumn("words", F.size(F.split("phrase", " ")))
-        return scratch.written(counts.where((F.col("words") == 1) | (F.col("f") >= fewest)))
+    def counted(bitmap: Broadcast | None = None) -> DataFrame:
+        counts = dictionary.mapInArrow(_counter(bitmap), PHRASE_COUNTS).groupBy(*PHRASE).agg(F.sum("f").alias("f"))
+        return scratch.written(counts.where(F.col("word").isNotNull() | (F.col("f") >= fewest)))
+
+    shorter = counted()
+    bitmap = scratch.spark.sparkContext.broadcast(_bitmap(shorter.where("word is null")))
+    return shorter.union(counted(bitmap))
 
-    shorter = counted(words_and_pairs)
-    bitmap = scratch.spark.sparkContext.broadcast(_bitmap(shorter.where("words = 2")))
-    return shorter.union(counted(lambda chunk, lang: _triples_of(bitmap.value)(chunk, lang)))
 
+def _spelled(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """``phrases`` with their text in ``phrase``, words joined by single spaces."""
+    for i in range(1, LONGEST + 1):
+        phrases = phrases.join(words.select("lang", F.col("w1").alias(f"w{i}"), F.col("word").alias(f"text{i}")), ["lang", f"w{i}"], "left")
+    return phrases.withColumn("phrase", F.concat_ws(" ", *[f"text{i}" for i in range(1, LONGEST + 1)]))
 
-def _best(phrases: DataFrame, most: int) -> DataFrame:
-    """The first ``most`` phrases of each language, ranked; each language is first ranked in parts."""
-    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(64))
-    in_part = phrases.withColumn("part", part).withColumn("place", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
-    ranked = in_part.where(F.col("place") <= most).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+
+def _best(phrases: DataFrame, words: DataFrame, most: int) -> DataFrame:
+    """The first ``most`` phrases of each language, spelled out and ranked.
+
+    Each language is first ranked in parts, with all ties, so that few phrases need
+    their text. The text then decides ties, again in parts first.
+    """
+    best = [F.desc("score"), F.desc("a")]
+    order = [*best, F.asc("phrase")]
+    in_part = phrases.withColumn("part", F.pmod(F.xxhash64("w1", "w2", "w3"), F.lit(64)))
+    part = Window.partitionBy("lang", "part")
+    near_top = in_part.withColumn("place", F.rank().over(part.orderBy(*best))).where(F.col("place") <= most)
+    top = _spelled(near_top, words).withColumn("place", F.row_number().over(part.orderBy(*order))).where(F.col("place") <= most)
+    ranked = top.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     return ranked.where(F.col("rank") <= most).withColumn("rank", F.col("rank").cast("long"))
 
 
@@ -206,33 +251,34 @@ def collocations(spark: SparkSession, docs: DataFrame, fewest: int = 10, most: i
     """
     with Scratch(spark, "phrases") as scratch:
         counts = phrase_counts(scratch, docs, fewest)
-        totals = counts.where("words = 1").groupBy("lang").agg(F.sum("f").alias("n"))
+        words = counts.where("word is not null")
+        totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
         # A part occurs at least as often as the whole.
-        frequent = scratch.written(counts.where(F.col("f") >= fewest))
-        whole = frequent.where("words > 1").withColumnRenamed("f", "a")
-
-        cuts = whole.select("*", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")).selectExpr(
-            "lang",
-            "phrase",
-            "a",
-            "k",
-            "substring_index(phrase, ' ', k) AS left",
-            "substring_index(phrase, ' ', k - words) AS right",
+        frequent = counts.where(F.col("f") >= fewest)
+        whole = frequent.where("word is null").select("lang", "w1", "w2", "w3", F.col("f").alias("a"))
+
+        # Both parts of every cut, as the hashes of at most two words.
+        cuts = whole.selectExpr(
+            "*",
+            """inline(filter(array(
+                named_struct('k', 1, 'left1', w1, 'left2', 0L, 'right1', w2, 'right2', w3),
+                named_struct('k', 2, 'left1', w1, 'left2', w2, 'right1', w3, 'right2', 0L)
+            ), cut -> cut.k = 1 or w3 != 0))""",
+        )
+        part = frequent.where("w3 = 0").select("lang", "w1", "w2", "f")
+        sized = cuts.join(part.toDF("lang", "left1", "left2", "l"), ["lang", "left1", "left2"]).join(
+            part.toDF("lang", "right1", "right2", "r"), ["lang", "right1", "right2"]
         )
-        part = frequent.select("lang", "phrase", "f")
-        sized = cuts.join(part.toDF("lang", "left", "l"), ["lang", "left"]).join(part.toDF("lang", "right", "r"), ["lang", "right"])
         # Decimals hold the products exactly; the score is at most a million.
         a, l, r = (f"cast({name} AS decimal(15, 0))" for name in "alr")
         scored = sized.withColumn("score", F.expr(f"1000000 * ({a} * {a}) div ({l} * {r})"))
         lowest = F.min(F.struct("score", "k", "l", "r")).alias("cut")
-        candidates = scored.groupBy("lang", "phrase", "a").agg(lowest)
+        candidates = scored.groupBy("lang", "w1", "w2", "w3", "a").agg(lowest)
 
-        inside = whole.where(F.col("words") == LONGEST).select(
-            "lang",
-            F.explode(F.array(F.substring_index("phrase", " ", LONGEST - 1), F.substring_index("phrase", " ", 1 - LONGEST))).alias("phrase"),
-            F.col("a").alias("longer"),
+        inside = whole.where("w3 != 0").selectExpr(
+            "lang", "a AS longer", "inline(array(named_struct('w1', w1, 'w2', w2, 'w3', 0L), named_struct('w1', w2, 'w2', w3, 'w3', 0L)))"
         )
-        longest = inside.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
-        kept = candidates.join(longest, ["lang", "phrase"], "left").where("longer is null or 2 * longer < a")
-        best = _best(kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"), most).join(F.broadcast(totals), "lang")
+        longest = inside.groupBy("lang", "w1", "w2", "w3").agg(F.max("longer").alias("longer"))
+        kept = candidates.join(longest, ["lang", "w1", "w2", "w3"], "left").where("longer is null or 2 * longer < a")
+        best = _best(kept.select("lang", "w1", "w2", "w3", "a", "cut.l", "cut.r", "cut.score"), words, most).join(F.broadcast(totals), "lang")
         return written(spark, best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"), "collocations")
