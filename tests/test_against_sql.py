@@ -53,6 +53,11 @@ PAIRS = [
     (retail.products_bought_together_query, "products_bought_together"),
     (retail.unusual_unit_prices_query, "unusual_unit_prices"),
     (retail.cancellations_traced_to_sales_query, "cancellations_traced_to_sales"),
+    (retail.price_history_by_product_query, "price_history_by_product"),
+    (retail.product_recommendations_by_customer_query, "product_recommendations_by_customer"),
+    (retail.country_spellings_query, "country_spellings"),
+    (retail.missing_invoice_numbers_query, "missing_invoice_numbers"),
+    (retail.merge_feed_into_sales_table_query, "merged_sale_lines"),
 ]
 
 

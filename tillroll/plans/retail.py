@@ -11,12 +11,13 @@ and the returned DataFrame reads the report back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.fields import FIELD_NAMES
 from tillroll.operators.records import parse_records, valid_records
 from tillroll.operators.sales import SALE_COLUMNS, sale_lines
 from tillroll.operators.validation import reason_counts, rejected_lines
-from tillroll.plans import sales, summaries
+from tillroll.plans import products, reconciliation, sales, summaries
 from tillroll.plans.jobs import (
     count_report_job,
     price_report_job,
@@ -205,9 +206,57 @@ def cancellations_traced_to_sales_query(spark: SparkSession, tables_dir: str) ->
     return sales.cancellations_traced_to_sales(spark, _sales(spark, tables_dir))
 
 
+def price_history_by_product_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's price as dated periods."""
+    return products.price_history_by_product(_sales(spark, tables_dir))
+
+
+def product_recommendations_by_customer_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten products for every customer that they never bought."""
+    return products.product_recommendations_by_customer(spark, _sales(spark, tables_dir))
+
+
+def stock_levels_by_product_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly stock levels, tested on the latest eight weeks; costs and advice are written beside them."""
+    return products.stock_levels_by_product(spark, _sales(spark, tables_dir), work_folder(spark, "stock-levels")).tested
+
+
+MERGE_RUNS = 3
+
+
+def merge_feed_into_sales_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales of the export lines with those of the feed, merged in several runs in feed order."""
+    folder = work_folder(spark, "merged-sales")
+    sales.write_sales_table(read_retail_lines(spark, tables_dir), f"{folder}/exported", f"{folder}/exported-quarantine")
+    merged = f"{folder}/merged"
+    sales.start_merged_sales(spark, f"{folder}/exported", merged)
+    feed = read_retail_feed(spark, tables_dir).select("feed_offset", "line")
+    low, high = feed.agg(F.min("feed_offset"), F.max("feed_offset")).first()
+    if low is not None:
+        width = (high - low) // MERGE_RUNS + 1
+        for start in range(low, high + 1, width):
+            stretch = feed.where((F.col("feed_offset") >= start) & (F.col("feed_offset") < start + width))
+            sales.merge_feed_lines(spark, stretch, merged, f"{folder}/feed-quarantine")
+    return sales.read_merged_sales(spark, merged).drop("invoice_month")
+
+
 # Summaries over split records and over all sources
 
 
+def _sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return read_retail_lines(spark, tables_dir), read_retail_records(spark, tables_dir), read_retail_feed(spark, tables_dir)
+
+
+def country_spellings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a country, with its standard name."""
+    return reconciliation.country_spellings(*_sources(spark, tables_dir))
+
+
+def missing_invoice_numbers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in the invoice numbering over all sources."""
+    return reconciliation.missing_invoice_numbers(spark, *_sources(spark, tables_dir))
+
+
 def transactions_by_country_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice lines per country over the split records."""
     return summaries.transactions_by_country_records(read_retail_records(spark, tables_dir))

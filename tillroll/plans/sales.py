@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from tillroll.operators.ranks import values_at_shares
 from tillroll.operators.sales import SALE_SCHEMA, purchases, sale_lines, unusable_lines
 from tillroll.session import work_folder
+from tillroll.sources.text_lines import path_exists
 
 MONTH = "yyyy-MM"
 
 
-def _staged(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+def staged(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` to a new work folder and read it back, which cuts its lineage."""
     folder = work_folder(spark, name)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
@@ -53,6 +55,49 @@ def read_sales_table(spark: SparkSession, path: str, key: str = "line_id") -> Da
     return spark.read.schema(f"{key} bigint, {SALE_SCHEMA}, invoice_month string").parquet(path)
 
 
+# What makes two sale lines the same sale; the amount and the cancellation follow from these.
+IDENTITY = ("invoice_no", "stock_code", "description", "quantity", "invoiced_at", "unit_price", "customer_id", "country")
+
+
+def start_merged_sales(spark: SparkSession, sales_path: str, merged_path: str) -> None:
+    """Store a sales table of export lines as the start of a merged one at ``merged_path``, which may not exist."""
+    exported = read_sales_table(spark, sales_path).withColumnRenamed("line_id", "source_id")
+    exported.select(F.lit("export").alias("source"), "*").hint("rebalance", "invoice_month").write.partitionBy("invoice_month").parquet(merged_path)
+
+
+def read_merged_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Sale lines of exports and feed: ``source``, ``source_id``, the sale and its ``invoice_month``."""
+    return spark.read.schema(f"source string, source_id bigint, {SALE_SCHEMA}, invoice_month string").parquet(path)
+
+
+def merge_feed_lines(spark: SparkSession, feed_lines: DataFrame, merged_path: str, quarantine_path: str) -> None:
+    """Add the sales of newly arrived ``feed_lines`` (``feed_offset``, ``line``) that the merged table lacks.
+
+    A sale that the table or an earlier feed line already has (equal in all of
+    ``IDENTITY``, nulls included) is not added. Unusable lines go to the
+    quarantine table. Merging lines again changes neither table.
+
+    The table only gains files, in the months of the new sales, and only those
+    months are read. So it stays readable if a run fails, and the next run adds
+    what is missing.
+    """
+    arrived = sale_lines(feed_lines, ("feed_offset",)).withColumn("invoice_month", F.date_format("invoiced_at", MONTH))
+    keys = ["invoice_month", *IDENTITY]
+    first = arrived.groupBy(*keys).agg(F.min("feed_offset").alias("source_id"), F.first("amount").alias("amount"), F.first("cancelled").alias("cancelled"))
+    new = staged(spark, first, "feed-sales")
+    months = [row[0] for row in new.select("invoice_month").distinct().collect()]
+    known = read_merged_sales(spark, merged_path).where(F.col("invoice_month").isin(months)).select(*[F.col(key).alias(f"_{key}") for key in keys])
+    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    added = new.join(known, same, "left_anti").withColumn("source", F.lit("feed"))
+    columns = read_merged_sales(spark, merged_path).columns
+    added.select(*columns).hint("rebalance", "invoice_month").write.mode("append").partitionBy("invoice_month").parquet(merged_path)
+
+    unusable = unusable_lines(feed_lines, ("feed_offset",))
+    if path_exists(spark, quarantine_path):
+        unusable = unusable.join(spark.read.schema(unusable.schema).parquet(quarantine_path), "feed_offset", "left_anti")
+    unusable.write.mode("append").parquet(quarantine_path)
+
+
 # Sales over countries, months and customers
 
 
@@ -108,7 +153,7 @@ def customer_rfm_scores(spark: SparkSession, sales: DataFrame) -> DataFrame:
     """
     bought = ~F.col("cancelled") & (F.col("quantity") > 0)
     day = F.to_date("invoiced_at")
-    customers = _staged(
+    customers = staged(
         spark,
         sales.groupBy("customer_id").agg(
             F.max(day).alias("last_day"),
@@ -145,10 +190,10 @@ def products_bought_together(spark: SparkSession, sales: DataFrame, per_thousand
     of products on an invoice times 1,000 remain, which also bounds the pairs of
     the largest invoice.  Pairs are counted within each task first.
     """
-    items = _staged(spark, purchases(sales).select("invoice_no", "stock_code").distinct(), "invoice-products")
+    items = staged(spark, purchases(sales).select("invoice_no", "stock_code").distinct(), "invoice-products")
     baskets = items.select("invoice_no").distinct().count()
     counts = items.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-    frequent = _staged(spark, counts.where(F.col("baskets") * 1000 >= per_thousand * baskets), "frequent-products")
+    frequent = staged(spark, counts.where(F.col("baskets") * 1000 >= per_thousand * baskets), "frequent-products")
 
     kept = items.join(frequent, "stock_code", "left_semi").groupBy("invoice_no").agg(F.array_sort(F.collect_list("stock_code")).alias("codes"))
     firsts = kept.select("codes", F.posexplode("codes").alias("place", "stock_code_a"))
@@ -178,7 +223,7 @@ def unusual_unit_prices(spark: SparkSession, sales: DataFrame, factor: int = 10)
     price, so no product's lines are brought together.  Only the unusual prices
     are then looked up among the lines.
     """
-    prices = _staged(spark, sales.select("line_id", "stock_code", "unit_price"), "product-prices")
+    prices = staged(spark, sales.select("line_id", "stock_code", "unit_price"), "product-prices")
     counts = prices.groupBy("stock_code", "unit_price").agg(F.count("*").alias("lines"))
     product = Window.partitionBy("stock_code")
     ranked = counts.select(
@@ -245,7 +290,7 @@ def cancellations_traced_to_sales(spark: SparkSession, sales: DataFrame) -> Data
     and quantity have the same answer and are reduced to one row first, which
     bounds what a very frequent pair of customer and product sends to its task.
     """
-    lines = _staged(
+    lines = staged(
         spark,
         sales.where("cancelled or quantity > 0").select("line_id", "customer_id", "stock_code", "invoiced_at", "quantity", "cancelled"),
         "sales-and-cancellations",
