@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +59,10 @@ ENTRIES_AT_ONCE = 200_000
 # A task counts the phrases in about this many bytes of chunks at a time.
 BLOCK_BYTES = 8 << 20
 
-# The hashes of a phrase's words, 0 where it has none, and the text of a single word.
-PHRASE = ["lang", "w1", "w2", "w3", "word"]
-PHRASE_COUNTS = "lang string, w1 long, w2 long, w3 long, word string, f long"
+# The hashes of a phrase's words and its language, 0 where it has no word. Single words
+# have their text and language, too; longer phrases are null there, which keeps them short.
+PHRASE = ["w1", "w2", "w3", "lang", "word"]
+PHRASE_COUNTS = "w1 long, w2 long, w3 long, lang string, word string, f long"
 
 
 def chunks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]]:
@@ -160,13 +162,15 @@ def _counter(bitmap: Broadcast | None = None) -> Callable[[Iterator[pa.RecordBat
         for block in _blocks(batches):
             langs = block.column(0).dictionary_encode()
             codes, weights = langs.indices.to_numpy(), block.column(2).to_numpy()
+            seeds = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in langs.dictionary.to_pylist()], np.uint64)
             for row, data, offsets in text_slices(block.column(1), BLOCK_BYTES):
                 hashes, places = word_hashes(data, offsets, IN_WORD)
                 rows = np.repeat(np.arange(len(places) - 1), np.diff(places))
                 to_end = places[1:][rows] - np.arange(len(hashes))
                 final = data[offsets[1:] - 1] == ord(END)
                 counted = final[rows] | (to_end > SHARED)
-                lang, weight = codes[row:][rows].astype(np.uint64), weights[row:][rows]
+                lang, weight = codes[row:][rows], weights[row:][rows]
+                hashes = mix(hashes ^ seeds[lang])
                 for length in (1, 2) if bitmap is None else (LONGEST,):
                     at = np.flatnonzero(counted & (to_end >= length))
                     if bitmap is not None:
@@ -174,16 +178,16 @@ def _counter(bitmap: Broadcast | None = None) -> Callable[[Iterator[pa.RecordBat
                         for i in range(LONGEST - 1):
                             place = _pair_place(hashes[at + i], hashes[at + i + 1])
                             at = at[(bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
-                    found, f = _added_up([lang[at], *(hashes[at + i] for i in range(length))], weight[at])
+                    found, f = _added_up([hashes[at + i] for i in range(length)], weight[at])
                     at = at[found]
                     words = [hashes[at + i].view(np.int64) if i < length else np.zeros(len(at), np.int64) for i in range(LONGEST)]
-                    texts = pa.nulls(len(at), pa.string())
+                    names = texts = pa.nulls(len(at), pa.string())
                     if length == 1:
                         starts, ends = word_spans(data, offsets, IN_WORD)
                         text = data.tobytes()
                         texts = pa.array([text[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())], pa.string())
-                    names = langs.dictionary.take(pa.array(lang[at].astype(np.int64)))
-                    yield pa.RecordBatch.from_arrays([names, *map(pa.array, words), texts, pa.array(f)], [*PHRASE, "f"])
+                        names = langs.dictionary.take(pa.array(lang[at]))
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, words), names, texts, pa.array(f)], [*PHRASE, "f"])
 
     return run
 
@@ -199,13 +203,15 @@ def _bitmap(pairs: DataFrame) -> bytes:
 
 
 def phrase_counts(scratch: Scratch, docs: DataFrame, fewest: int) -> DataFrame:
-    """Occurrences ``f`` of all words, and of phrases with at least ``fewest``, per language (``PHRASE_COUNTS``)."""
+    """Occurrences ``f`` of all words, and of phrases with at least ``fewest``, per language, as ``PHRASE_COUNTS``."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
     parsed = texts.mapInArrow(_parse, "lang string, chunk string, n long")
     dictionary = scratch.written(parsed.groupBy("lang", "chunk").agg(F.sum("n").alias("n")))
 
     def counted(bitmap: Broadcast | None = None) -> DataFrame:
-        counts = dictionary.mapInArrow(_counter(bitmap), PHRASE_COUNTS).groupBy(*PHRASE).agg(F.sum("f").alias("f"))
+        # Tasks have added up their phrases already, so these are shuffled without another try.
+        partial = dictionary.mapInArrow(_counter(bitmap), PHRASE_COUNTS).repartition("w1", "w2", "w3")
+        counts = partial.groupBy(*PHRASE).agg(F.sum("f").alias("f"))
         return scratch.written(counts.where(F.col("word").isNotNull() | (F.col("f") >= fewest)))
 
     shorter = counted()
@@ -216,7 +222,7 @@ def phrase_counts(scratch: Scratch, docs: DataFrame, fewest: int) -> DataFrame:
 def _spelled(phrases: DataFrame, words: DataFrame) -> DataFrame:
     """``phrases`` with their text in ``phrase``, words joined by single spaces."""
     for i in range(1, LONGEST + 1):
-        phrases = phrases.join(words.select("lang", F.col("w1").alias(f"w{i}"), F.col("word").alias(f"text{i}")), ["lang", f"w{i}"], "left")
+        phrases = phrases.join(words.select(F.col("w1").alias(f"w{i}"), F.col("word").alias(f"text{i}")), f"w{i}", "left")
     return phrases.withColumn("phrase", F.concat_ws(" ", *[f"text{i}" for i in range(1, LONGEST + 1)]))
 
 
@@ -255,7 +261,7 @@ def collocations(spark: SparkSession, docs: DataFrame, fewest: int = 10, most: i
         totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
         # A part occurs at least as often as the whole.
         frequent = counts.where(F.col("f") >= fewest)
-        whole = frequent.where("word is null").select("lang", "w1", "w2", "w3", F.col("f").alias("a"))
+        whole = frequent.where("word is null").select("w1", "w2", "w3", F.col("f").alias("a"))
 
         # Both parts of every cut, as the hashes of at most two words.
         cuts = whole.selectExpr(
@@ -265,20 +271,21 @@ def collocations(spark: SparkSession, docs: DataFrame, fewest: int = 10, most: i
                 named_struct('k', 2, 'left1', w1, 'left2', w2, 'right1', w3, 'right2', 0L)
             ), cut -> cut.k = 1 or w3 != 0))""",
         )
-        part = frequent.where("w3 = 0").select("lang", "w1", "w2", "f")
-        sized = cuts.join(part.toDF("lang", "left1", "left2", "l"), ["lang", "left1", "left2"]).join(
-            part.toDF("lang", "right1", "right2", "r"), ["lang", "right1", "right2"]
+        # The first cut begins with a single word, which knows the language.
+        part = frequent.where("w3 = 0").select("w1", "w2", "f", "lang")
+        sized = cuts.join(part.toDF("left1", "left2", "l", "lang"), ["left1", "left2"]).join(
+            part.drop("lang").toDF("right1", "right2", "r"), ["right1", "right2"]
         )
         # Decimals hold the products exactly; the score is at most a million.
         a, l, r = (f"cast({name} AS decimal(15, 0))" for name in "alr")
         scored = sized.withColumn("score", F.expr(f"1000000 * ({a} * {a}) div ({l} * {r})"))
         lowest = F.min(F.struct("score", "k", "l", "r")).alias("cut")
-        candidates = scored.groupBy("lang", "w1", "w2", "w3", "a").agg(lowest)
+        candidates = scored.groupBy("w1", "w2", "w3", "a").agg(lowest, F.max("lang").alias("lang"))
 
         inside = whole.where("w3 != 0").selectExpr(
-            "lang", "a AS longer", "inline(array(named_struct('w1', w1, 'w2', w2, 'w3', 0L), named_struct('w1', w2, 'w2', w3, 'w3', 0L)))"
+            "a AS longer", "inline(array(named_struct('w1', w1, 'w2', w2, 'w3', 0L), named_struct('w1', w2, 'w2', w3, 'w3', 0L)))"
         )
-        longest = inside.groupBy("lang", "w1", "w2", "w3").agg(F.max("longer").alias("longer"))
-        kept = candidates.join(longest, ["lang", "w1", "w2", "w3"], "left").where("longer is null or 2 * longer < a")
+        longest = inside.groupBy("w1", "w2", "w3").agg(F.max("longer").alias("longer"))
+        kept = candidates.join(longest, ["w1", "w2", "w3"], "left").where("longer is null or 2 * longer < a")
         best = _best(kept.select("lang", "w1", "w2", "w3", "a", "cut.l", "cut.r", "cut.score"), words, most).join(F.broadcast(totals), "lang")
         return written(spark, best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"), "collocations")
