@@ -7,6 +7,9 @@ from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
+from test_plans import formatted
 from test_sales import line, sales_of
 from tillroll.plans import products, reconciliation, sales
 
@@ -33,6 +36,34 @@ def test_recommendations_leave_out_what_was_bought(spark, lines_df):
     assert {tuple(r) for r in found.collect()} == {(c, 1, "C", "B", 1 / 3) for c in "78"}
 
 
+@pytest.mark.parametrize("first_partners", [1, 40])
+def test_recommendations_equal_a_direct_calculation(spark, lines_df, monkeypatch, first_partners):
+    monkeypatch.setattr(products, "FIRST_PARTNERS", first_partners)
+    random.seed(4)
+    codes = "ABCDEFGHIJKLMNOPQRST"
+    baskets = {str(n): set(random.choices(codes, weights=range(1, 21), k=random.randint(1, 5))) for n in range(60)}
+    customers = {invoice: random.choice(["", *"123456789"]) for invoice in baskets}
+    rows = sales_of(lines_df, *[line(invoice, product, customer=customers[invoice]) for invoice, basket in baskets.items() for product in basket])
+    found = products.product_recommendations_by_customer(spark, rows, most=3)
+
+    expected = set()
+    for customer in "123456789":
+        owned = set().union(*(basket for invoice, basket in baskets.items() if customers[invoice] == customer))
+        best = []
+        for new in set(codes) - owned:
+            shared = {a: sum({a, new} <= basket for basket in baskets.values()) for a in owned}
+            reasons = [(-n / sum(a in basket for basket in baskets.values()), a) for a, n in shared.items() if n]
+            best += [(min(reasons)[0], new, min(reasons)[1])] if reasons else []
+        expected |= {(customer, rank, new, because, -less) for rank, (less, new, because) in enumerate(sorted(best)[:3], 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_suggestions_are_reduced_where_they_are_made(spark, lines_df):
+    rows = sales_of(lines_df, *[line(invoice, product) for invoice in "12" for product in "ABC"])
+    tree = formatted(products.product_recommendations_by_customer(spark, rows)).split("\n\n")[0]
+    assert "Exchange" not in tree.split("Join")[0]
+
+
 def test_stock_levels_equal_a_direct_calculation(spark, lines_df, tmp_path):
     random.seed(3)
     first, days = date(2023, 1, 1), 200

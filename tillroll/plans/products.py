@@ -47,6 +47,10 @@ def price_history_by_product(sales: DataFrame) -> DataFrame:
     )
 
 
+FIRST_PARTNERS = 40  # of every product, from which the lowest confidence that can matter to a customer is found
+OWNED = 2.0  # stands for a confidence, above all real ones, where the customer has the product
+
+
 def product_recommendations_by_customer(spark: SparkSession, sales: DataFrame, most: int = 10, per_thousand: int = 1) -> DataFrame:
     """Up to ``most`` products for every customer that they never bought, best first.
 
@@ -56,20 +60,36 @@ def product_recommendations_by_customer(spark: SparkSession, sales: DataFrame, m
 
     Every customer is reduced to their different products, and a product has a
     bounded number of partners, so many invoices of one customer do no harm.
+    The first partners of these products come first: if they hold ``most`` new
+    products, no pair of lower confidence than the last of them matters to that
+    customer. So nearly all pairs are dropped as they are looked up.
     """
     bought = staged(spark, purchases(sales).select("invoice_no", "stock_code", "customer_id", "quantity", "cancelled"), "purchases")
     pairs = products_bought_together(spark, bought, per_thousand)
-    directed = staged(
-        spark,
-        pairs.select(F.col("stock_code_a").alias("because_of"), F.col("stock_code_b").alias("stock_code"), F.col("confidence_a_to_b").alias("confidence")).union(
-            pairs.select("stock_code_b", "stock_code_a", "confidence_b_to_a")
-        ),
-        "product-partners",
+    columns = ("because_of", "stock_code", "confidence")
+    both_ways = [("stock_code_a", "stock_code_b", "confidence_a_to_b"), ("stock_code_b", "stock_code_a", "confidence_b_to_a")]
+    directed = pairs.select(F.inline(F.array(*[F.struct(*[F.col(old).alias(new) for old, new in zip(way, columns)]) for way in both_ways])))
+    place = F.row_number().over(Window.partitionBy("because_of").orderBy(F.desc("confidence"), "stock_code"))
+    partners = staged(spark, directed.withColumn("place", place), "product-partners")
+    # Every product is also its own partner, which marks what a customer has without another join.
+    itself = partners.where("place = 1").select("because_of", F.col("because_of").alias("stock_code"), F.lit(OWNED).alias("confidence"), F.lit(0).alias("place"))
+    partners = partners.union(itself)
+
+    owned = staged(spark, bought.where("customer_id is not null").select("customer_id", F.col("stock_code").alias("because_of")).distinct(), "customer-products")
+    # All that follows stays within a customer's partition.
+    owned = owned.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "customer_id")
+    by_confidence = Window.partitionBy("customer_id").orderBy(F.desc("confidence"))
+    first = owned.join(partners.where(F.col("place") <= FIRST_PARTNERS), "because_of").groupBy("customer_id", "stock_code").agg(F.max("confidence").alias("confidence"))
+    lowest = (
+        first.where(F.col("confidence") < OWNED)
+        .withColumn("rank", F.row_number().over(by_confidence))
+        .where(F.col("rank") == most)
+        .select("customer_id", F.col("confidence").alias("lowest"))
     )
-    owned = bought.where("customer_id is not null").select("customer_id", "stock_code").distinct()
-    suggested = owned.withColumnRenamed("stock_code", "because_of").join(directed, "because_of")
+    useful = F.col("confidence") >= F.coalesce("lowest", F.lit(0.0))
+    suggested = owned.join(lowest, "customer_id", "left").join(partners, "because_of").where(useful)
     best = F.min(F.struct((-F.col("confidence")).alias("less"), F.col("because_of"))).alias("best")
-    new = suggested.join(owned, ["customer_id", "stock_code"], "left_anti").groupBy("customer_id", "stock_code").agg(best)
+    new = suggested.groupBy("customer_id", "stock_code").agg(best).where(F.col("best.less") > -OWNED)
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("best.less", "stock_code"))
     ranked = new.withColumn("rank", rank).where(F.col("rank") <= most)
     return ranked.select("customer_id", "rank", "stock_code", "best.because_of", (-F.col("best.less")).alias("confidence"))
