@@ -53,6 +53,23 @@ def test_replicate_multiplies_every_line(spark, tmp_path, lines_df):
     assert got == Counter({line: 10 * n for line, n in Counter(ODD_LINES).items()})
 
 
+def test_copies_take_little_more_room_than_the_lines(spark, tmp_path, lines_df):
+    lines = [f"{n},{n * 7919 % 99991},mug,{n % 13},1/2/2023 9:00,2.50,{n * 31 % 977},Kestria" for n in range(5000)]
+    dest = tmp_path / "tenfold"
+    replicate_lines(lines_df(lines), str(dest), 10)
+    assert sum(file.stat().st_size for file in dest.glob("part-*")) < sum(len(line) + 1 for line in lines)
+    assert scan_lines(spark, str(dest)).count() == 50_000
+
+
+def test_marked_lines_survive_at_the_start_of_every_file(spark, tmp_path, lines_df):
+    # Made-up lines; each file of seven holds copies of two of them.
+    marked = ["\ufeffa", "\ufeff\ufeffb", "c", "\ufeffd"]
+    dest = tmp_path / "tenfold"
+    replicate_lines(lines_df(marked).coalesce(1), str(dest), 10, lines_per_file=7)
+    assert len(list(dest.glob("part-*"))) == 6
+    assert multiset(scan_lines(spark, str(dest))) == Counter({m: 10 for m in marked})
+
+
 @pytest.mark.parametrize("dest", ["src", "src/inner", "src/./inner/.."])
 def test_destination_inside_source_is_refused(spark, tmp_path, lines_df, dest):
     (tmp_path / "src").mkdir()

@@ -7,12 +7,12 @@ one-column schema.  Hadoop's line reader accepts ``\\n``, ``\\r`` and
 file, which is what an export file's first header line needs.
 
 The same rule would silently eat a mark that starts a *data* line if that line
-happened to open a written file.  Each write task writes one file, so the
-writers give the first line of each task one extra mark when it already
-starts with one: the reader removes exactly that mark and the line reads back
-unchanged.  The first line of a task is found with
-``monotonically_increasing_id``, whose lower 33 bits number the rows within
-their partition; no sort or shuffle is needed.
+happened to open a written file.  So the writers give the first line of each
+file one extra mark when it already starts with one: the reader removes exactly
+that mark and the line reads back unchanged.  A task begins a file with its
+first line, and another after every ``lines_per_file`` lines where that is set.
+These lines are found with ``monotonically_increasing_id``, whose lower 33 bits
+number the rows within their partition; no sort or shuffle is needed.
 """
 
 from __future__ import annotations
@@ -84,20 +84,27 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 
 
 def write_lines(
-    lines: DataFrame, dest: str, mode: str = "overwrite", line_col: str = "line", options: dict[str, str] | None = None
+    lines: DataFrame,
+    dest: str,
+    mode: str = "overwrite",
+    line_col: str = "line",
+    options: dict[str, str] | None = None,
+    lines_per_file: int = 0,
 ) -> None:
     """Write one text line per row of ``line_col`` to the folder ``dest``, with further writer ``options``.
 
-    Each task writes exactly one file (``maxRecordsPerFile`` is pinned to no
-    limit, whatever the session says); a marked first line gets the extra mark
-    described above.
+    Each task writes exactly one file, or one for every ``lines_per_file`` lines
+    (``maxRecordsPerFile`` is pinned to that, whatever the session says); a
+    marked first line gets the extra mark described above.
     """
     line = F.col(line_col)
-    first_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION)) == F.lit(0)
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))
+    first_in_file = (row % lines_per_file if lines_per_file else row) == F.lit(0)
     protected = F.when(
-        first_in_task & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
+        first_in_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
     ).otherwise(line)
-    lines.select(protected.alias("line")).write.mode(mode).options(maxRecordsPerFile=0, **(options or {})).text(dest)
+    writer = lines.select(protected.alias("line")).write.mode(mode)
+    writer.options(maxRecordsPerFile=lines_per_file, **(options or {})).text(dest)
 
 
 def land_lines(
@@ -119,18 +126,27 @@ def ingest_lines(spark: SparkSession, src: str, dest: str) -> None:
     land_lines(scan_lines(spark, src), dest, sources=[src])
 
 
+# Some 75 MB of invoice lines: a compressed file is always read by a single task.
+REPLICATED_LINES_PER_FILE = 1_000_000
+
+
 def replicate_lines(
     lines: DataFrame,
     dest: str,
     factor: int = 10,
     sources: list[str] | str | None = None,
     line_col: str = "line",
+    lines_per_file: int = REPLICATED_LINES_PER_FILE,
 ) -> None:
     """Write every line ``factor`` times as separate lines to ``dest``.
 
     No two lines fuse and none is split, so every count over the result is
     exactly ``factor`` times the count over the input.  Replaces the earlier
     contents of ``dest``; a destination that overlaps a source is refused.
+
+    The copies of a line follow each other, so the text files are written with
+    gzip and take little more room than the lines once.
     """
     refuse_overlap(dest, sources)
-    write_lines(replicate(lines.select(line_col), factor), dest, mode="overwrite", line_col=line_col)
+    copies = replicate(lines.select(line_col), factor)
+    write_lines(copies, dest, line_col=line_col, options={"compression": "gzip"}, lines_per_file=lines_per_file)
