@@ -190,3 +190,9 @@ def test_a_merge_that_stops_half_way_leaves_a_readable_report(spark, tmp_path, m
     monkeypatch.undo()
     count_report_job(spark, str(tmp_path / "new"), report)
     assert counts() == [("Kestria", 1)]
+
+
+def test_only_like_sales_are_compared_with_new_ones(spark, lines_df):
+    stored = sales_of(lines_df, line(), line(customer="", text=""), line("2"), line("3"))
+    new = sales_of(lines_df, line(customer="", text=""), line("3"), line("4"))
+    assert sorted((r.invoice_no, r.customer_id or "") for r in sales.stored_alike(spark, stored, new).collect()) == [("1", ""), ("3", "7")]

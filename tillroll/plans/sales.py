@@ -60,9 +60,12 @@ IDENTITY = ("invoice_no", "stock_code", "description", "quantity", "invoiced_at"
 
 
 def start_merged_sales(spark: SparkSession, sales_path: str, merged_path: str) -> None:
-    """Store a sales table of export lines as the start of a merged one at ``merged_path``, which may not exist."""
+    """Store a sales table of export lines as the start of a merged one at ``merged_path``, which may not exist.
+
+    The files of the sales table are already gathered by month, so they are copied without a shuffle.
+    """
     exported = read_sales_table(spark, sales_path).withColumnRenamed("line_id", "source_id")
-    exported.select(F.lit("export").alias("source"), "*").hint("rebalance", "invoice_month").write.partitionBy("invoice_month").parquet(merged_path)
+    exported.select(F.lit("export").alias("source"), "*").write.partitionBy("invoice_month").parquet(merged_path)
 
 
 def read_merged_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +73,17 @@ def read_merged_sales(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"source string, source_id bigint, {SALE_SCHEMA}, invoice_month string").parquet(path)
 
 
+def stored_alike(spark: SparkSession, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``stored`` sales that may equal a ``new`` one, because a hash of ``IDENTITY`` does.
+
+    Only the hashes of all stored sales are shuffled, not the sales.
+    """
+    identity = F.xxhash64(*IDENTITY)
+    hashes, stored_hashes = (sales.select(identity.alias("hash")) for sales in (new, stored))
+    met = staged(spark, hashes.join(stored_hashes, "hash", "left_semi").distinct(), "hashes-met")
+    return stored.join(met, identity == met["hash"], "left_semi")
+
+
 def merge_feed_lines(spark: SparkSession, feed_lines: DataFrame, merged_path: str, quarantine_path: str) -> None:
     """Add the sales of newly arrived ``feed_lines`` (``feed_offset``, ``line``) that the merged table lacks.
 
@@ -86,7 +100,8 @@ def merge_feed_lines(spark: SparkSession, feed_lines: DataFrame, merged_path: st
     first = arrived.groupBy(*keys).agg(F.min("feed_offset").alias("source_id"), F.first("amount").alias("amount"), F.first("cancelled").alias("cancelled"))
     new = staged(spark, first, "feed-sales")
     months = [row[0] for row in new.select("invoice_month").distinct().collect()]
-    known = read_merged_sales(spark, merged_path).where(F.col("invoice_month").isin(months)).select(*[F.col(key).alias(f"_{key}") for key in keys])
+    stored = read_merged_sales(spark, merged_path).where(F.col("invoice_month").isin(months))
+    known = stored_alike(spark, stored, new).select(*[F.col(key).alias(f"_{key}") for key in keys])
     same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
     added = new.join(known, same, "left_anti").withColumn("source", F.lit("feed"))
     columns = read_merged_sales(spark, merged_path).columns
