@@ -62,6 +62,30 @@ def test_tokens_are_emitted_after_a_bounded_number_of_bytes():
         assert read - emitted <= 2 * longest
 
 
+@needs_ranks
+def test_new_words_leave_no_states_behind():
+    transducer, stream = (byte_pairs.Transducer(byte_pairs.read_ranks(RANKS.read_bytes())) for _ in range(2))
+    rng = random.Random(5)
+    for _ in range(500):
+        word = "".join(rng.choices(["th", "er", "on", "é", "ing", "a", "x"], k=rng.randint(1, 9))).encode()
+        tokens = transducer.encode(word)
+        assert not transducer.states
+        # Read as a stream, the word gives the same tokens.
+        state, emitted = stream.begin, []
+        for byte in word:
+            state, certain = stream.step(state, byte)
+            emitted += certain
+        assert [*emitted, *state.starts[-1][1]] == tokens
+
+
+def test_splitting_equals_the_pattern():
+    splitter, pattern = byte_pairs.Splitter(), byte_pairs.regex.compile(byte_pairs.PATTERN)
+    characters = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000 and not byte_pairs.UNSETTLED.match(chr(i))]
+    rng = random.Random(2)
+    for text in ["".join(characters), *("".join(rng.choices([*"  \n\x1c\x85ab'st1é", *rng.choices(characters, k=9)], k=50)) for _ in range(2000))]:
+        assert splitter.split(text) == pattern.findall(text)
+
+
 def test_decoding_keeps_characters_that_tokens_cut(monkeypatch):
     monkeypatch.setattr(byte_pairs, "TOKENS_A_STEP", 1)
     tokens = {i: bytes((i,)) for i in range(256)}

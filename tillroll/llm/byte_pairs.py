@@ -3,14 +3,18 @@
 A text is split into pre-tokens, and each is encoded on its own. Encoding merges
 the adjacent pair of lowest rank until no pair is left to merge. Done literally,
 that looks at the whole pre-token again after every merge. But a sequence of tokens
-is the encoding of its bytes exactly if that holds for every two neighbours in it,
-so a transducer can read the bytes once:
-
-* Its state lists where the next token can start: the bytes read since then (the
-  start of some token) and the tokens before them that are not yet certain.
-* Tokens that all entries agree on are emitted. An entry ends when no token goes
-  on from its bytes, so a token waits for at most as many bytes as the longest has.
-* States and their transitions are worked out when a text first needs them.
+is the encoding of its bytes exactly if that holds for every two neighbours in it.
+So the tokens are the states of a transducer: it enters a token's state by reading
+its bytes, emits it, and can do so only from tokens that it may follow. Every string
+has exactly one path. It is followed in one of two ways:
+
+* A whole pre-token by trying the longest next token first. Where no token goes on,
+  the last one is taken back. A position has one path to it at most, so it is given
+  up once, and the time taken grows with the length of the pre-token.
+* A stream byte by byte, with all paths at once. A state of this kind lists where the
+  next token can start: the bytes read since then (the start of some token) and the
+  tokens before them that are not yet certain. Tokens that all entries agree on are
+  emitted, so a token waits for at most as many bytes as the longest has.
 
 Token ids are stored packed, as unsigned 32-bit integers with the lowest byte first.
 """
@@ -20,6 +24,9 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import re
+import struct
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -39,8 +46,9 @@ UNSETTLED = regex.compile(
     "[՘֋֌࢏౜೜₏₝-₟꟎-꟱꭬꭭\U00010000-\U0010ffff]"
 )
 
-# States, and pre-tokens in a worker's cache, before it starts afresh.
+# States, pairs of tokens and pre-tokens in a worker's caches, before these start afresh.
 MOST_STATES = 50_000
+MOST_PAIRS = 500_000
 MOST_CACHED = 200_000
 LONGEST_CACHED = 64
 
@@ -83,12 +91,15 @@ class Transducer:
         self.ranks, self.trie = ranks, trie(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.parts: dict[int, tuple[list, list] | None] = {}
-        self.forget()
-
-    def forget(self) -> None:
+        # For the first four bytes of tokens: the length of the longest that begins so.
+        self.reach: dict[bytes, int] = {}
+        for token in ranks:
+            self.reach[token[:4]] = max(len(token), self.reach.get(token[:4], 3))
         self.begin = State(-1, ((ROOT, ()),))
         self.states: dict[tuple[int, tuple[Start, ...]], State] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        # Per token, or -1 at the start: whether another one can follow it.
+        self.followers: defaultdict[int, dict[int, bool]] = defaultdict(dict)
+        self.pairs = 0
 
     def edges(self, token: int) -> tuple[list, list] | None:
         """What stands at a token's left and right edge while it is merged, each with the rank that ends it.
@@ -118,9 +129,13 @@ class Transducer:
         They merge if a pair of their edges does so before either edge is merged
         into its own token. Of equal ranks, the left one is merged first.
         """
-        known = self.neighbours.get((last, token))
+        known = self.followers[last].get(token)
         if known is None:
-            known = self.neighbours[last, token] = self._stay_apart(last, token)
+            if self.pairs >= MOST_PAIRS:
+                self.followers.clear()
+                self.pairs = 0
+            known = self.followers[last][token] = self._stay_apart(last, token)
+            self.pairs += 1
         return known
 
     def _stay_apart(self, last: int, token: int) -> bool:
@@ -160,20 +175,55 @@ class Transducer:
         key = (last, tuple(starts))
         following = self.states.get(key)
         if following is None:
+            if len(self.states) >= MOST_STATES:
+                self.states.clear()
+                self.begin.steps.clear()
             following = self.states[key] = State(*key)
         state.steps[byte] = following, certain
         return following, certain
 
     def encode(self, data: bytes) -> list[int]:
-        if data in self.ranks:
-            return [self.ranks[data]]
-        if len(self.states) > MOST_STATES:
-            self.forget()
-        state, found = self.begin, []
-        for byte in data:
-            state, certain = state.steps.get(byte) or self.step(state, byte)
-            found += certain
-        return [*found, *state.starts[-1][1]]
+        """The tokens of a whole pre-token."""
+        ranks, reach = self.ranks, self.reach
+        if data in ranks:
+            return [ranks[data]]
+        found, starts, given_up = [], [], set()
+        at, last, size = 0, -1, len(data)
+        end = min(size, reach.get(data[:4], 3))
+        while at < size:
+            known = self.followers[last]
+            while end > at:
+                token = ranks.get(data[at:end])
+                if token is not None and end not in given_up:
+                    fits = known.get(token)
+                    if self.can_follow(last, token) if fits is None else fits:
+                        break
+                end -= 1
+            if end > at:
+                found.append(token)
+                starts.append(at)
+                at, last = end, token
+                end = min(size, at + reach.get(data[at : at + 4], 3))
+            else:
+                given_up.add(at)
+                end, at = at - 1, starts.pop()
+                found.pop()
+                last = found[-1] if found else -1
+        return found
+
+
+def characters(kind: str) -> str:
+    """The characters of a class such as ``\\p{L}``, up to U+FFFF, as ranges within brackets."""
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    return "".join(rf"\u{ord(run[0]):04x}-\u{ord(run[-1]):04x}" for run in regex.findall(f"{kind}+", everything))
+
+
+def settled_pattern() -> re.Pattern[str]:
+    """``PATTERN`` for Python's own ``re``, which is faster but does not know these classes."""
+    letter, number, space = map(characters, (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+    )
 
 
 class Splitter:
@@ -184,21 +234,21 @@ class Splitter:
     such characters are read as a settled one of their class.
     """
 
-    def __init__(self, pattern: str = PATTERN):
-        self.pattern, self.find = pattern, regex.compile(pattern)
+    def __init__(self):
+        self.find, self.find_settled = regex.compile(PATTERN), settled_pattern()
         self.read_as: dict[int, str] = {}
 
     def learn(self, characters: set[str]) -> None:
         pairs = [(like + c).encode() for c in characters for like in "a1"]
         ranks = {bytes((i,)): i for i in range(256)} | {pair: 256 + i for i, pair in enumerate(pairs)}
-        library = tiktoken.Encoding("classes", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+        library = tiktoken.Encoding("classes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         for c in characters:
             together = [like for like in "a1" if len(library.encode_ordinary(like + c)) == 1]
             self.read_as[ord(c)] = together[0] if together else "+"
 
     def split(self, text: str) -> list[str]:
         if text.isascii() or not (unsettled := set(UNSETTLED.findall(text))):
-            return self.find.findall(text)
+            return self.find_settled.findall(text)
         if new := {c for c in unsettled if ord(c) not in self.read_as}:
             self.learn(new)
         return [text[m.start() : m.end()] for m in self.find.finditer(text.translate(self.read_as))]
@@ -211,7 +261,8 @@ class Encoder(dict):
         self.transducer, self.splitter = Transducer(ranks), Splitter()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode()), dtype="<u4").tobytes()
+        ids = self.transducer.encode(piece.encode())
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= LONGEST_CACHED:
             if len(self) >= MOST_CACHED:
                 self.clear()
