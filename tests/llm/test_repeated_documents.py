@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 from tillroll.llm import near_duplicates as near
 from tillroll.llm.shared import Scratch
 
@@ -32,3 +35,19 @@ def test_equal_texts_send_one_set_of_keys(spark, monkeypatch):
     groups = near.near_duplicates(spark, docs).collect()
     assert sent == [3]
     assert {r.component_id for r in groups} == {0} and len(groups) == 300
+
+
+def test_join_keys_leave_the_disk_before_texts_are_compared(spark, monkeypatch):
+    tables = []
+
+    def listed(scratch: Scratch, *rest):
+        folders = Path(urlparse(scratch.folder).path).iterdir()
+        tables.extend(spark.read.parquet(str(folder)).columns for folder in folders)
+        return split(scratch, *rest)
+
+    split = near.split_clusters
+    monkeypatch.setattr(near, "split_clusters", listed)
+    docs = spark.createDataFrame([(i, f"{STORY} {i % 3}") for i in range(30)], "doc_id long, text string")
+    assert {r.component_id for r in near.near_duplicates(spark, docs).collect()} == {0}
+    assert ["doc_id", "n_shingles", "set_key"] in tables
+    assert not [columns for columns in tables if "keys" in columns]

@@ -49,7 +49,7 @@ SHORT_SKETCH_BITS = 4096
 # Sketches that travel with join keys have a bit for every shingle, up to this many.
 KEY_SKETCH_BITS = 2048
 
-# Join keys are shuffled in this many slices, one after the other.
+# Join keys are moved in this many slices, one after the other.
 KEY_SLICES = 4
 
 # Where only large clusters send keys, a slice has at least this many documents.
@@ -455,8 +455,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
             .groupBy("set_key")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("short").alias("short"))
         )
-        sent = sketches.join(sets.select("doc_id", "set_key"), ["doc_id", "set_key"], "left_semi").select("doc_id", "keys")
-        sharing = candidate_edges(scratch, scratch.written(sent))
+        sizes = scratch.written(sketches.select("doc_id", "n_shingles", "set_key"))
+        # The keys take as much disk as the texts: they are moved in slices, and each copy goes once it has served.
+        sent = sketches.join(sets.select("doc_id", "set_key"), ["doc_id", "set_key"], "left_semi")
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(KEY_SLICES))
+        parts = [scratch.written(sent.where(part == number).select("doc_id", "keys")) for number in range(KEY_SLICES)]
+        scratch.drop(sketches)
+        sharing = candidate_edges(scratch, reduce(DataFrame.union, parts))
+        scratch.drop(*parts)
         clusters = scratch.written(connected_components(scratch, sharing.select("a", "b")))
         candidates = sets.join(clusters.toDF("doc_id", "cluster"), "doc_id").select("doc_id", "cluster", "n_shingles", "short")
         candidates = split_clusters(scratch, scratch.written(candidates), sharing, likeness)
@@ -465,7 +471,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
         classes = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "set_key", F.coalesce("component", "doc_id").alias("component")
         )
-        result = sketches.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
+        result = sizes.join(classes, "set_key", "left")
         return written(
             spark, result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "near-duplicate-groups"
         )

@@ -50,13 +50,15 @@ class Scratch:
     """Intermediate tables that are deleted, with their folder, when the block ends.
 
     The folder is new and lies under the checkpoint directory. While the block
-    runs, shuffle files go as soon as the query that wrote them has ended.
+    runs, shuffle files go as soon as the query that wrote them has ended, and
+    large tables can be dropped before the end.
     """
 
     CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.folder, self.tables = spark, work_folder(spark, name), 0
+        self.paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         self.before = self.spark.conf.get(self.CLEANUP, None)
@@ -68,15 +70,25 @@ class Scratch:
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
         frame.write.parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path)
+        table = self.spark.read.schema(frame.schema).parquet(path)
+        self.paths[table] = path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that ``written`` returned and that no later step reads."""
+        for table in tables:
+            self._delete(self.paths.pop(table))
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def __exit__(self, *_) -> None:
         if self.before is None:
             self.spark.conf.unset(self.CLEANUP)
         else:
             self.spark.conf.set(self.CLEANUP, self.before)
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._delete(self.folder)
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
